@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from railtally.config import REQUIRED_RIDERSHIP_COLUMNS
 from railtally.functions.checks import column_presence
 from railtally.functions.dates import parse_date
-from railtally.operators import allocation, stops as stop_ops
+from railtally.functions.seasonal import fourier_terms
+from railtally.operators import allocation, audit, panel, splits, stops as stop_ops
+from railtally.plans import preprocess
+from railtally.session import run_folder
 from railtally.sources.tables import read_raw, read_station_rides, read_stops
 
 
@@ -84,3 +87,91 @@ def station_line_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_daily_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rides per line (the flagship allocation)."""
     return allocation.line_daily_ridership(read_station_rides(spark, data_dir), _clean(spark, data_dir))
+
+
+def _line_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return allocation.line_daily_ridership(read_station_rides(spark, data_dir), _clean(spark, data_dir))
+
+
+def _processed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return preprocess.processed_rows(read_raw(spark, data_dir, "station_rides"),
+                                     read_raw(spark, data_dir, "stops"))
+
+
+# --- splits and the preprocess job -----------------------------------------
+
+def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line-day labelled train or validation by the split day."""
+    return splits.label_split(_line_days(spark, data_dir))
+
+
+def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the preprocess job into a fresh run folder and return the written table."""
+    out = run_folder(spark, "processed")
+    return preprocess.run(spark, read_raw(spark, data_dir, "station_rides"),
+                          read_raw(spark, data_dir, "stops"), out)
+
+
+def training_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed rows the fit job trains on."""
+    return splits.training_window(_processed_rows(spark, data_dir))
+
+
+def series_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines' daily rides from 2017 through 2019, ordered for charts."""
+    return splits.series_slice(_line_days(spark, data_dir))
+
+
+# --- audits ------------------------------------------------------------------
+
+def allocation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, input rides against allocated and lost rides."""
+    return audit.allocation_audit(read_station_rides(spark, data_dir), _clean(spark, data_dir))
+
+
+def lost_rides_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose rides reach no line, by reason."""
+    return audit.lost_rides_by_station(read_station_rides(spark, data_dir), _clean(spark, data_dir))
+
+
+def station_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's total rides per day."""
+    return audit.station_daily_totals(read_station_rides(spark, data_dir))
+
+
+def daytype_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates whose rows disagree on the day type."""
+    return audit.daytype_conflicts(read_station_rides(spark, data_dir))
+
+
+def duplicate_ride_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly repeated ridership rows with their copy counts."""
+    return audit.duplicate_ride_rows(read_station_rides(spark, data_dir))
+
+
+# --- panels ------------------------------------------------------------------
+
+def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's processed rides on a gap-free daily calendar."""
+    return panel.daily_panel(_processed_rows(spark, data_dir))
+
+
+def packed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's gap-filled series as one array row."""
+    return panel.pack_series(daily_panel(spark, data_dir), "line")
+
+
+def station_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily totals on a gap-free calendar."""
+    return panel.station_daily_panel(station_daily_totals(spark, data_dir))
+
+
+def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Span, gaps and split sizes of each line series."""
+    return panel.series_coverage(daily_panel(spark, data_dir))
+
+
+def seasonal_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and yearly Fourier terms for every calendar day of the line panels."""
+    days = daily_panel(spark, data_dir).select("date").distinct()
+    return days.select("date", *fourier_terms(F.col("date")))
