@@ -17,9 +17,12 @@ from railtally.functions.checks import column_presence
 from railtally.functions.dates import parse_date
 from railtally.functions.seasonal import fourier_terms
 from railtally.operators import allocation, audit, panel, splits, stops as stop_ops
-from railtally.plans import preprocess
+from railtally import schemas
+from railtally.operators import feed_history
+from railtally.plans import ingest, preprocess
 from railtally.session import run_folder
-from railtally.sources.tables import read_raw, read_station_rides, read_stops
+from railtally.sources import csv_files, feed
+from railtally.sources.tables import read_feed_pages, read_raw, read_station_rides, read_stops
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +178,75 @@ def seasonal_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and yearly Fourier terms for every calendar day of the line panels."""
     days = daily_panel(spark, data_dir).select("date").distinct()
     return days.select("date", *fourier_terms(F.col("date")))
+
+
+# --- the paged feed ----------------------------------------------------------
+
+def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data row of every ridership fetch, repeated headers dropped."""
+    return feed.paged_scan(read_feed_pages(spark, data_dir))
+
+
+def paged_scan_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick look: at most 10 data rows of the newest ridership fetch."""
+    return feed.paged_scan_limit(read_feed_pages(spark, data_dir), n=10)
+
+
+def tabulate_ridership_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridership feed rows as named text columns."""
+    t = feed.tabulate_ridership(read_feed_pages(spark, data_dir))
+    return t.select(*feed.POSITION, *feed.RIDERSHIP_COLUMNS)
+
+
+def tabulate_stops_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop-list feed rows as seventeen named text columns."""
+    t = feed.tabulate_stops(read_feed_pages(spark, data_dir))
+    return t.select(*feed.POSITION, *feed.STOP_COLUMNS)
+
+
+def fetch_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ridership feed rows, typed."""
+    return feed.fetch_ridership(read_feed_pages(spark, data_dir))
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridership feed rows failing validation, with the first failed check."""
+    return feed.feed_quarantine(read_feed_pages(spark, data_dir))
+
+
+def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-fetch row accounting for ingest monitoring."""
+    return feed.fetch_summary(read_feed_pages(spark, data_dir))
+
+
+def feed_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days whose count changed between fetches."""
+    return feed_history.feed_restatements(feed.fetch_ridership(read_feed_pages(spark, data_dir)))
+
+
+def late_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days first reported more than a week after the day."""
+    return feed_history.late_station_days(feed.fetch_ridership(read_feed_pages(spark, data_dir)))
+
+
+def stops_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stop-list fetch cast to the stop schema."""
+    return feed.stops_refresh(read_feed_pages(spark, data_dir))
+
+
+def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest job into a fresh run folder; return its ridership rows."""
+    return ingest.run(spark, read_feed_pages(spark, data_dir), run_folder(spark, "ingest"))
+
+
+def ridership_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed's current station-days into the stored ridership table."""
+    return ingest.run_upsert(spark, read_station_rides(spark, data_dir),
+                             read_feed_pages(spark, data_dir), run_folder(spark, "ridership"))
+
+
+def raw_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw ridership table as CSV with a row-number column and read it back."""
+    path = run_folder(spark, "raw_csv")
+    csv_files.write_raw_csv(read_station_rides(spark, data_dir), path)
+    return csv_files.read_raw_csv(spark, path, schemas.STATION_RIDES)
