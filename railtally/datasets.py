@@ -19,7 +19,8 @@ from railtally.functions.seasonal import fourier_terms
 from railtally.operators import allocation, audit, panel, splits, stops as stop_ops
 from railtally import schemas
 from railtally.operators import feed_history
-from railtally.plans import ingest, preprocess
+from railtally.operators import forecast
+from railtally.plans import fit, ingest, predict, preprocess
 from railtally.session import run_folder
 from railtally.sources import csv_files, feed
 from railtally.sources.tables import read_feed_pages, read_raw, read_station_rides, read_stops
@@ -250,3 +251,104 @@ def raw_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "raw_csv")
     csv_files.write_raw_csv(read_station_rides(spark, data_dir), path)
     return csv_files.read_raw_csv(spark, path, schemas.STATION_RIDES)
+
+
+# --- series models -----------------------------------------------------------
+
+# Candidate grid of the pooled local-level likelihood.
+LEVEL_GRID = [{"rho": rho, "q": q, "h": h}
+              for rho in (0.9, 0.98) for q in (0.01, 0.1) for h in (0.1, 1.0)]
+
+
+def _line_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.pack_series(daily_panel(spark, data_dir), "line")
+
+
+def level_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step predictions of every line under the decaying local-level filter."""
+    return forecast.score_series(_line_packed(spark, data_dir), "line", "level",
+                                 {"rho": 0.98, "q": 0.05, "h": 0.2})
+
+
+def trend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step predictions of every line under the local linear trend filter."""
+    return forecast.score_series(_line_packed(spark, data_dir), "line", "trend",
+                                 {"q_level": 0.05, "q_slope": 0.001, "h": 0.2})
+
+
+def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step predictions with intervals under the full seasonal model's defaults."""
+    scored = forecast.score_series(_line_packed(spark, data_dir), "line", "seasonal",
+                                   fit.SEASONAL_START)
+    return forecast.with_intervals(scored)
+
+
+def station_level_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step local-level predictions of every station's daily totals."""
+    packed = panel.pack_series(station_daily_panel(spark, data_dir), "station_id")
+    return forecast.score_series(packed, "station_id", "level",
+                                 {"rho": 0.98, "q": 0.05, "h": 0.2})
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level-filter predictions with 95% intervals and whether the actual falls inside."""
+    return forecast.prediction_intervals(level_predictions(spark, data_dir))
+
+
+def level_validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, the level filter's one-step error on the validation period."""
+    return forecast.validation_error(level_predictions(spark, data_dir))
+
+
+def pooled_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled local-level loss over all lines' training window, per candidate."""
+    train = panel.daily_panel(training_window(spark, data_dir))
+    packed = panel.pack_series(train, "line")
+    losses = forecast.pooled_losses(packed, "line", "level", LEVEL_GRID)
+    grid = spark.createDataFrame(
+        [(i, c["rho"], c["q"], c["h"]) for i, c in enumerate(LEVEL_GRID)],
+        "candidate int, rho double, q double, h double")
+    return grid.join(losses, "candidate").select("rho", "q", "h", "loss", "n_obs")
+
+
+def _fitted(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, DataFrame]:
+    root = run_folder(spark, "models")
+    processed = preprocess.run(spark, read_raw(spark, data_dir, "station_rides"),
+                               read_raw(spark, data_dir, "stops"), f"{root}/processed")
+    model = fit.run(spark, processed, f"{root}/model")
+    return root, processed, model
+
+
+def fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preprocess, fit the pooled seasonal model and return the saved model table."""
+    return _fitted(spark, data_dir)[2]
+
+
+def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preprocess, fit, then reload the model and write one-step predictions."""
+    root, processed, _ = _fitted(spark, data_dir)
+    model = fit.load_model(spark, f"{root}/model")
+    return predict.run(spark, processed, model, f"{root}/predictions")
+
+
+def validation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, the saved model's one-step error on the validation period."""
+    return forecast.validation_error(predict_job(spark, data_dir))
+
+
+def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four weeks of forecasts past each line's last day, from the saved model."""
+    root, processed, _ = _fitted(spark, data_dir)
+    return predict.future(processed, fit.load_model(spark, f"{root}/model"))
+
+
+def station_series_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the seasonal model to each station's training year; save one row per station."""
+    totals = station_daily_totals(spark, data_dir)
+    window = totals.where((F.col("date") >= F.add_months(F.lit(fit.SPLIT_DATE), -12))
+                          & (F.col("date") < F.lit(fit.SPLIT_DATE)))
+    packed = panel.pack_series(panel.station_daily_panel(window), "station_id")
+    fitted = forecast.fit_each_series(packed, "station_id", fit.SEASONAL_START)
+    out = run_folder(spark, "station_models")
+    fitted.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -59,3 +59,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable by pointing it at the shared root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Tasks that run Python (``mapInPandas``) unpickle functions by module name,
+    so workers need the package wherever the driver was started from. When the
+    package is not installed on the workers, it is zipped and added with
+    ``addPyFile``, Spark's way of shipping code with the application.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    import railtally
+
+    pkg_dir = os.path.dirname(os.path.abspath(railtally.__file__))
+    folder = tempfile.mkdtemp(prefix="railtally-code-")
+    archive = os.path.join(folder, "railtally.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
