@@ -23,6 +23,7 @@ from railtally.operators import forecast
 from railtally.plans import fit, ingest, predict, preprocess
 from railtally.session import run_folder
 from railtally.sources import csv_files, feed
+from railtally.streaming import feed_merge
 from railtally.sources.tables import read_feed_pages, read_raw, read_station_rides, read_stops
 
 
@@ -352,3 +353,12 @@ def station_series_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "station_models")
     fitted.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# --- keeping tables current ----------------------------------------------------
+
+def incremental_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed line-days from the stored rides, refreshed after merging the feed."""
+    return feed_merge.incremental_refresh(
+        spark, read_station_rides(spark, data_dir), _clean(spark, data_dir),
+        read_feed_pages(spark, data_dir), run_folder(spark, "incremental"))

@@ -27,7 +27,12 @@ from railtally.operators.stops import STATION_LINES_SQL, running_lines, station_
 
 
 def parse_ride_dates(rides: DataFrame) -> DataFrame:
-    """Ridership with ``date`` parsed to a date; bad date text fails the job."""
+    """Ridership with ``date`` parsed to a date; bad date text fails the job.
+
+    Tables whose ``date`` is already a date pass through unchanged.
+    """
+    if dict(rides.dtypes).get("date") == "date":
+        return rides
     return rides.withColumn("date", parse_date(F.col("date")))
 
 
