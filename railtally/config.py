@@ -59,3 +59,8 @@ STOP_COLUMNS: tuple[str, ...] = (
 
 # The ridership table's five columns, in feed order.
 RIDERSHIP_COLUMNS: tuple[str, ...] = ("station_id", "stationname", "date", "daytype", "rides")
+
+# The station bridge is broadcast to the ride facts only when the stop list,
+# which bounds the bridge's rows, has at most this many rows (about 200 bytes a
+# bridge row, so at most about 40 MB). Larger bridges use a shuffle join.
+BROADCAST_MAX_STOPS = 200_000

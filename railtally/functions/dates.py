@@ -26,11 +26,9 @@ def try_parse_date(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """Parse date text, failing the job on non-null text that fits no layout."""
-    parsed = try_parse_date(text)
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable ridership date: "), text)),
-    ).otherwise(parsed)
+    failure = F.when(text.isNotNull(),
+                     F.raise_error(F.concat(F.lit("unparseable ridership date: "), text)))
+    return F.coalesce(try_parse_date(text), failure.cast("date"))
 
 
 def utc_day(ts: Column) -> Column:

@@ -7,11 +7,12 @@ station that day, then summed per date, day type and line:
 
 The ride facts join the compact per-station bridge (one row per station, with
 its line array) before any fan-out, so the join moves one row per fact; the
-per-line rows appear afterwards through a narrow ``explode``. Spark broadcasts
-the bridge only when its measured size is under the broadcast threshold, and
-otherwise plans a shuffle join in which AQE splits the hub station's skewed
-partition. The final sum is a partial-then-final hash aggregate, so the hub's
-many partial rows are combined map-side before the shuffle.
+per-line rows appear afterwards through a narrow ``explode``. The bridge is
+broadcast only when the stop list's row count proves it small
+(``stops.bounded_broadcast``); otherwise Spark plans a shuffle join in which
+AQE splits the hub station's skewed partition. The final sum is a
+partial-then-final hash aggregate, so the hub's many partial rows are
+combined map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 
 from railtally.config import EXPRESS_MASKS, LINES, RESTRICTED_SERVICE
 from railtally.functions.dates import parse_date
-from railtally.operators.stops import STATION_LINES_SQL, running_lines, station_bridge
+from railtally.operators.stops import (
+    STATION_LINES_SQL, bounded_broadcast, lines_running_on, service_bridge, station_bridge,
+)
 
 
 def parse_ride_dates(rides: DataFrame) -> DataFrame:
@@ -38,10 +41,11 @@ def parse_ride_dates(rides: DataFrame) -> DataFrame:
 
 def _joined(rides: DataFrame, clean_stops: DataFrame, lines: Sequence[str],
             service: Mapping[str, Sequence[str]], express_masks: Mapping[str, str]) -> DataFrame:
-    bridge = station_bridge(clean_stops, lines, express_masks)
+    bridge = bounded_broadcast(service_bridge(clean_stops, lines, service, express_masks),
+                               clean_stops)
     facts = parse_ride_dates(rides)
     joined = facts.join(bridge, facts["station_id"] == bridge["map_id"])
-    return joined.withColumn("running", running_lines(F.col("lines"), F.col("daytype"), service))
+    return joined.withColumn("running", lines_running_on(F.col("daytype"), service))
 
 
 def station_line_days(rides: DataFrame, clean_stops: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.config import (
-    EXPRESS_MASKS, FLAG_TO_LINE, LINES, NAME_CORRECTIONS, RESTRICTED_SERVICE,
+    BROADCAST_MAX_STOPS, EXPRESS_MASKS, FLAG_TO_LINE, LINES, NAME_CORRECTIONS, RESTRICTED_SERVICE,
 )
 from railtally.functions.text import apply_corrections, collapse_double_spaces
 
@@ -122,6 +122,52 @@ def running_lines(lines: Column, daytype: Column,
     return F.filter(lines, lambda line: runs_on(line, daytype, service))
 
 
+def service_daytypes(service: Mapping[str, Sequence[str]] = RESTRICTED_SERVICE) -> list[str]:
+    """The day types the service rules name; every other day type behaves alike."""
+    return sorted({d for days in service.values() for d in days})
+
+
+def _class_column(daytype: str | None) -> str:
+    return f"lines_on_{daytype}" if daytype is not None else "lines_on_other"
+
+
+def service_bridge(clean: DataFrame, lines: Sequence[str] = LINES,
+                   service: Mapping[str, Sequence[str]] = RESTRICTED_SERVICE,
+                   express_masks: Mapping[str, str] = EXPRESS_MASKS) -> DataFrame:
+    """The station bridge plus, per day-type class, the array of lines running then.
+
+    The array functions run here, once per station, so the ride facts only
+    pick a precomputed array with a plain CASE (see ``lines_running_on``).
+    """
+    bridge = station_bridge(clean, lines, express_masks)
+    classes = [*service_daytypes(service), None]
+    return bridge.select(
+        "*", *[running_lines(F.col("lines"), F.lit(d).cast("string"), service)
+               .alias(_class_column(d)) for d in classes])
+
+
+def bounded_broadcast(bridge: DataFrame, clean: DataFrame,
+                      max_stops: int = BROADCAST_MAX_STOPS) -> DataFrame:
+    """Mark ``bridge`` for broadcast when its size is proven small, else leave it.
+
+    The bridge has at most one row per stop, so counting the stop list (a
+    small table) bounds it. Without the hint, AQE may broadcast whichever side
+    looks smaller at run time, which on small data can be the fact side.
+    """
+    if clean.count() <= max_stops:
+        return F.broadcast(bridge)
+    return bridge
+
+
+def lines_running_on(daytype: Column,
+                     service: Mapping[str, Sequence[str]] = RESTRICTED_SERVICE) -> Column:
+    """Pick the ``service_bridge`` array of lines running on ``daytype``."""
+    choice = F.col(_class_column(None))
+    for d in reversed(service_daytypes(service)):
+        choice = F.when(daytype == F.lit(d), F.col(_class_column(d))).otherwise(choice)
+    return choice
+
+
 def station_line_counts(clean: DataFrame, lines: Sequence[str] = LINES,
                         service: Mapping[str, Sequence[str]] = RESTRICTED_SERVICE,
                         express_masks: Mapping[str, str] = EXPRESS_MASKS,

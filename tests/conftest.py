@@ -21,7 +21,8 @@ TABLES = ("station_rides", "stops", "feed_pages")
 def spark() -> SparkSession:
     builder = (SparkSession.builder.master("local[8]").appName("railtally-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.sql.files.openCostInBytes", str(1 << 20)))
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
