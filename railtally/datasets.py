@@ -262,7 +262,7 @@ LEVEL_GRID = [{"rho": rho, "q": q, "h": h}
 
 
 def _line_packed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.pack_series(daily_panel(spark, data_dir), "line")
+    return panel.line_points(_processed_rows(spark, data_dir))
 
 
 def level_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +286,7 @@ def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_level_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step local-level predictions of every station's daily totals."""
-    packed = panel.pack_series(station_daily_panel(spark, data_dir), "station_id")
+    packed = panel.pack_points(station_daily_totals(spark, data_dir), "station_id")
     return forecast.score_series(packed, "station_id", "level",
                                  {"rho": 0.98, "q": 0.05, "h": 0.2})
 
@@ -303,8 +303,7 @@ def level_validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled local-level loss over all lines' training window, per candidate."""
-    train = panel.daily_panel(training_window(spark, data_dir))
-    packed = panel.pack_series(train, "line")
+    packed = panel.line_points(training_window(spark, data_dir))
     losses = forecast.pooled_losses(packed, "line", "level", LEVEL_GRID)
     grid = spark.createDataFrame(
         [(i, c["rho"], c["q"], c["h"]) for i, c in enumerate(LEVEL_GRID)],
@@ -348,7 +347,7 @@ def station_series_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = station_daily_totals(spark, data_dir)
     window = totals.where((F.col("date") >= F.add_months(F.lit(fit.SPLIT_DATE), -12))
                           & (F.col("date") < F.lit(fit.SPLIT_DATE)))
-    packed = panel.pack_series(panel.station_daily_panel(window), "station_id")
+    packed = panel.pack_points(window, "station_id")
     fitted = forecast.fit_each_series(packed, "station_id", fit.SEASONAL_START)
     out = run_folder(spark, "station_models")
     fitted.write.mode("overwrite").parquet(out)

@@ -1,10 +1,12 @@
 """Scoring and pooled likelihoods of many daily series on Spark.
 
-Series are packed one per row (key, start_date, values with nulls at gaps);
+Series are packed one per row (``panel.pack_points``: start date, length,
+observed day offsets and values; or dense ``values`` with nulls at gaps);
 ``mapInPandas`` hands Arrow batches of them to the batched NumPy filter in
-``statespace``. The work is spread by series: each row is bounded by the
-series' calendar length, and batches are cut into chunks so a task's memory
-stays flat however many series a partition holds. Parameter sets can come
+``statespace``. The packing spreads series over a fixed number of partitions,
+so scoring adds no shuffle of its own. Each row is bounded by the series'
+calendar length, and batches are cut into chunks so a task's memory stays
+flat however many series a partition holds. Parameter sets can come
 from the call (one set for all series) or from columns (one set per series).
 """
 
@@ -32,17 +34,6 @@ PARAMS = {
 MODELS = {"level": ss.LevelModel, "trend": ss.TrendModel, "seasonal": ss.SeasonalModel}
 
 
-def spread(packed: DataFrame, key: str) -> DataFrame:
-    """Hash-spread packed series over a fixed number of partitions.
-
-    Packed series are few bytes but much Python work, so AQE's byte-based
-    coalescing would pile them into one task; an explicit partition count
-    (twice the default parallelism) keeps every core busy.
-    """
-    n = max(2 * packed.sparkSession.sparkContext.defaultParallelism, 1)
-    return packed.repartition(n, key)
-
-
 def _unix_days(values) -> np.ndarray:
     return np.array([(d - EPOCH).days for d in values], dtype=np.int64)
 
@@ -51,7 +42,20 @@ def _dates(days: np.ndarray) -> np.ndarray:
     return days.astype("datetime64[D]").astype(object)
 
 
-def _matrix(values: pd.Series, extra: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(part: pd.DataFrame, extra: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Series of a chunk as a [series, days] matrix, NaN at gaps, and their lengths.
+
+    Accepts dense packing (``values``, nulls at gaps) or sparse packing
+    (``n_days``, ``offsets``, ``points``).
+    """
+    if "offsets" in part.columns:
+        lengths = part["n_days"].to_numpy(dtype=np.int64)
+        y = np.full((len(part), int(lengths.max(initial=0)) + extra), np.nan)
+        for j, (offs, pts) in enumerate(zip(part["offsets"], part["points"])):
+            if len(offs):
+                y[j, np.asarray(offs, dtype=np.int64)] = np.asarray(pts, dtype=float)
+        return y, lengths
+    values = part["values"]
     lengths = np.array([len(v) for v in values], dtype=np.int64)
     y = np.full((len(values), int(lengths.max(initial=0)) + extra), np.nan)
     for j, v in enumerate(values):
@@ -87,7 +91,7 @@ def _stats(part: pd.DataFrame, y: np.ndarray, t0: np.ndarray, split_day: int | N
 
 def _score_chunk(part: pd.DataFrame, key: str, kind: str, defaults: dict,
                  split_day: int | None, horizon: int) -> pd.DataFrame:
-    y, lengths = _matrix(part["values"], horizon)
+    y, lengths = _matrix(part, horizon)
     t0 = _unix_days(part["start_date"])
     mean, sd = _stats(part, y, t0, split_day)
     z = (y - mean[:, None]) / sd[:, None]
@@ -116,7 +120,8 @@ def score_series(packed: DataFrame, key: str, kind: str = "level", params: dict
                  chunk: int = 128) -> DataFrame:
     """One-step predictions for every observed day of every packed series.
 
-    ``packed`` has ``key``, ``start_date`` and ``values``, optionally per-series
+    ``packed`` has ``key``, ``start_date`` and the packed series (sparse or
+    dense, see ``_matrix``), optionally per-series
     parameter columns and ``mean``/``sd``. Without them, parameters come from
     ``params`` (or the model defaults) and each series is standardized by the
     mean and population sd of its observed values before ``split``. With
@@ -139,7 +144,7 @@ def score_series(packed: DataFrame, key: str, kind: str = "level", params: dict
                     yield _score_chunk(part, key, kind, defaults, split_day, horizon)
 
     ship_package(packed.sparkSession)
-    return spread(packed, key).mapInPandas(run, schema)
+    return packed.mapInPandas(run, schema)
 
 
 def candidate_losses(packed: DataFrame, key: str, kind: str, candidates: Sequence[dict],
@@ -162,7 +167,7 @@ def candidate_losses(packed: DataFrame, key: str, kind: str, candidates: Sequenc
                 part = pdf.iloc[lo: lo + chunk].reset_index(drop=True)
                 if not len(part):
                     continue
-                y, _ = _matrix(part["values"])
+                y, _ = _matrix(part)
                 t0 = _unix_days(part["start_date"])
                 mean, sd = _stats(part, y, t0, split_day)
                 z = (y - mean[:, None]) / sd[:, None]
@@ -177,7 +182,7 @@ def candidate_losses(packed: DataFrame, key: str, kind: str, candidates: Sequenc
                 })
 
     ship_package(packed.sparkSession)
-    return spread(packed, key).mapInPandas(
+    return packed.mapInPandas(
         run, f"candidate int, {key} {key_type}, loss double, n_obs bigint")
 
 
@@ -236,7 +241,7 @@ def _theta_from_params(params: dict) -> np.ndarray:
 
 def _fit_chunk(part: pd.DataFrame, key: str, start: np.ndarray, rounds: int, step: float,
                min_step: float) -> pd.DataFrame:
-    y, _ = _matrix(part["values"])
+    y, _ = _matrix(part)
     t0 = _unix_days(part["start_date"])
     mean, sd = _stats(part, y, t0, None)
     z = (y - mean[:, None]) / sd[:, None]
@@ -292,54 +297,67 @@ def fit_each_series(packed: DataFrame, key: str, start: dict, rounds: int = 8,
                     yield _fit_chunk(part, key, theta0, rounds, step, min_step)
 
     ship_package(packed.sparkSession)
-    return spread(packed, key).mapInPandas(run, schema)
+    return packed.mapInPandas(run, schema)
 
 
 # Reference SQL (DuckDB, over views ``station_rides`` and ``stops``): the level
 # and trend recursions written out as recursive CTEs over the daily panel.
 
 def _sql_parts():
-    from railtally.operators.panel import DAILY_PANEL_SQL
+    from railtally.operators.panel import DAILY_PANEL_SQL, STATION_DAILY_PANEL_SQL
     from railtally.operators.splits import TRAINING_WINDOW_SQL
-    return DAILY_PANEL_SQL, TRAINING_WINDOW_SQL
+    return DAILY_PANEL_SQL, STATION_DAILY_PANEL_SQL, TRAINING_WINDOW_SQL
 
 
-_PANEL, _WINDOW = _sql_parts()
+_PANEL, _STATION_PANEL, _WINDOW = _sql_parts()
 
-_STATS_SQL = """
-SELECT line,
+def _stats_sql(key: str) -> str:
+    return f"""
+SELECT {key},
        coalesce(avg(rides) FILTER (WHERE date < DATE '2019-01-01'), 0.0) AS mu,
        CASE WHEN coalesce(stddev_pop(rides) FILTER (WHERE date < DATE '2019-01-01'), 0) = 0
             THEN 1.0 ELSE stddev_pop(rides) FILTER (WHERE date < DATE '2019-01-01') END AS sd
-FROM p GROUP BY line
+FROM p GROUP BY {key}
 """
 
-_Z_SQL = """
-SELECT p.line, p.date, p.rides, (p.rides - s.mu) / s.sd AS z,
-       row_number() OVER (PARTITION BY p.line ORDER BY p.date) - 1 AS i
-FROM p JOIN s USING (line)
+
+def _z_sql(key: str) -> str:
+    return f"""
+SELECT p.{key}, p.date, p.rides, (p.rides - s.mu) / s.sd AS z,
+       row_number() OVER (PARTITION BY p.{key} ORDER BY p.date) - 1 AS i
+FROM p JOIN s USING ({key})
 """
 
-LEVEL_PREDICTIONS_SQL = f"""
-WITH RECURSIVE p AS ({_PANEL}),
-s AS ({_STATS_SQL}),
-z AS ({_Z_SQL}),
-f(line, i, m, pv) AS (
-    SELECT line, 0, CAST(0.0 AS DOUBLE), CAST(1.0 AS DOUBLE) FROM s
+
+_STATS_SQL = _stats_sql("line")
+_Z_SQL = _z_sql("line")
+
+
+def _level_sql(panel_sql: str, key: str) -> str:
+    return f"""
+WITH RECURSIVE p AS ({panel_sql}),
+s AS ({_stats_sql(key)}),
+z AS ({_z_sql(key)}),
+f({key}, i, m, pv) AS (
+    SELECT {key}, 0, CAST(0.0 AS DOUBLE), CAST(1.0 AS DOUBLE) FROM s
     UNION ALL
-    SELECT f.line, f.i + 1,
+    SELECT f.{key}, f.i + 1,
            0.98 * CASE WHEN z.z IS NULL THEN f.m
                        ELSE f.m + f.pv / (f.pv + 0.2) * (z.z - f.m) END,
            0.98 * 0.98 * CASE WHEN z.z IS NULL THEN f.pv
                               ELSE (1 - f.pv / (f.pv + 0.2)) * f.pv END + 0.05
-    FROM f JOIN z ON z.line = f.line AND z.i = f.i
+    FROM f JOIN z ON z.{key} = f.{key} AND z.i = f.i
 )
-SELECT z.line, z.date, z.rides AS actual, s.mu + s.sd * f.m AS pred_mean,
+SELECT z.{key}, z.date, CAST(z.rides AS DOUBLE) AS actual, s.mu + s.sd * f.m AS pred_mean,
        s.sd * sqrt(f.pv + 0.2) AS pred_sd
-FROM z JOIN f ON z.line = f.line AND z.i = f.i JOIN s ON s.line = z.line
+FROM z JOIN f ON z.{key} = f.{key} AND z.i = f.i JOIN s ON s.{key} = z.{key}
 WHERE z.rides IS NOT NULL
 """
 
+
+LEVEL_PREDICTIONS_SQL = _level_sql(_PANEL, "line")
+STATION_LEVEL_PREDICTIONS_SQL = _level_sql(_STATION_PANEL, "station_id")
+
 # Trend filter state: level l, slope b, covariance entries p00, p01, p11.
 _K0, _K1, _V = "(f.p00 / (f.p00 + 0.2))", "(f.p01 / (f.p00 + 0.2))", "(z.z - f.l)"
 _UPD = {

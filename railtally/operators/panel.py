@@ -51,6 +51,41 @@ def pack_series(panel: DataFrame, key: str, value: str = "rides") -> DataFrame:
     return packed.select(key, "start_date", F.transform("points", lambda p: p["v"]).alias("values"))
 
 
+def pack_points(observed: DataFrame, key: str, value: str = "rides",
+                partitions: int | None = None) -> DataFrame:
+    """One row per series from its observed rows, one row per (key, date).
+
+    Columns: ``key``, ``start_date``, ``n_days`` (calendar days from the first
+    to the last observed day), ``offsets`` (day offsets of the observations
+    from ``start_date``) and ``points`` (their values). This is the calendar
+    panel in sparse form: the model kernels fill the gaps, so no calendar is
+    built or joined. The rows are hash-spread over a fixed number of
+    partitions (default twice the default parallelism) before the grouping,
+    which reuses that partitioning; an explicit count keeps AQE from merging
+    these small-but-costly rows into one task.
+    """
+    n = partitions or max(2 * observed.sparkSession.sparkContext.defaultParallelism, 1)
+    spread = (observed.select(key, "date", F.col(value).cast("double").alias("v"))
+              .repartition(n, key))
+    grouped = spread.groupBy(key).agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.array_sort(F.collect_list(F.struct("date", "v"))).alias("pts"),
+    )
+    return grouped.select(
+        key, "start_date",
+        (F.datediff("end_date", "start_date") + 1).alias("n_days"),
+        F.transform("pts", lambda p: F.datediff(p["date"], F.col("start_date"))).alias("offsets"),
+        F.transform("pts", lambda p: p["v"]).alias("points"),
+    )
+
+
+def line_points(line_days: DataFrame) -> DataFrame:
+    """Each line's daily rides (summed over day types) packed as sparse series."""
+    per_day = line_days.groupBy("line", "date").agg(F.sum("rides").alias("rides"))
+    return pack_points(per_day, "line")
+
+
 def series_coverage(panel: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
     """Per line: span, observed days, gaps, and observed days on each side of the split."""
     observed = F.col("rides").isNotNull()

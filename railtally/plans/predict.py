@@ -9,8 +9,9 @@ as one table; future forecasts continue the filter past each line's last day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railtally.config import SPLIT_DATE
+from railtally.config import LINES, SPLIT_DATE
 from railtally.operators import forecast, panel
 from railtally.plans.fit import SEASONAL_START
 
@@ -18,8 +19,15 @@ PARAM_COLUMNS = ["mean", "sd", *SEASONAL_START]
 
 
 def _packed_with_model(processed: DataFrame, model: DataFrame) -> DataFrame:
-    packed = panel.pack_series(panel.daily_panel(processed), "line")
-    return packed.join(model.select("line", *PARAM_COLUMNS), "line", "left")
+    """Packed line series with their model row.
+
+    The model has one row per line, so at most ``len(LINES)`` rows: a proven
+    bound that makes broadcasting it safe and keeps the packed series where
+    the packing spread them.
+    """
+    packed = panel.line_points(processed)
+    rows = model.select("line", *PARAM_COLUMNS).where(F.col("line").isin(list(LINES)))
+    return packed.join(F.broadcast(rows), "line", "left")
 
 
 def predictions(processed: DataFrame, model: DataFrame, z: float = 1.96) -> DataFrame:
