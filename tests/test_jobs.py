@@ -81,8 +81,8 @@ def test_parse_dates_dataset_covers_every_text(spark, sf0001):
 
 def test_flagship_plan_shape(spark, sf0001):
     plan = datasets.line_daily_ridership(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan or "AdaptiveSparkPlan" in plan
-    assert "EvalPython" not in plan
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan
+    assert "EvalPython" not in plan and "SortMergeJoin" not in plan
     explained = datasets.line_daily_ridership(spark, sf0001)
     text = explained._jdf.queryExecution().toString()
     assert "PushedFilters: [IsNotNull(date), IsNotNull(daytype)" in text
