@@ -106,7 +106,7 @@ def express_stations(rides: DataFrame, clean_stops: DataFrame,
 
 
 # Reference SQL (DuckDB, over views ``station_rides`` and ``stops``). It states
-# the reference's subtract-and-drop rule for the express directly, which the
+# the express rule directly as subtract-one-and-drop, which the
 # operators above express through per-day running-line arrays.
 
 PARSE_DATE_SQL = """CASE

@@ -104,3 +104,21 @@ def test_predict_job_reload_predicts_same(spark, sf0001):
     b = datasets.predict_job(spark, sf0001)
     assert_same_rows(spark_rows(a), spark_rows(b))
     assert a.where(F.col("actual").isNull()).count() == 0
+
+
+def test_stops_csv_round_trip_with_upper_case_headers(spark):
+    stops = stops_df(spark)
+    path = run_folder(spark, "test-stops-csv")
+    csv_files.write_raw_csv(stops.toDF(*[c.upper() for c in stops.columns]), path)
+    back = csv_files.read_raw_csv(spark, path, schemas.STOPS)
+    assert back.columns == schemas.STOPS.fieldNames()
+    assert sorted(back.collect()) == sorted(stops.collect())
+
+
+def test_training_read_prunes_validation_partition(spark):
+    out = run_folder(spark, "test-pruning")
+    processed = preprocess.run(spark, example_rides(spark), stops_df(spark), out)
+    train = processed.where(F.col("dataset") == "train")
+    plan = train._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dataset" in plan
+    assert {r.dataset for r in train.collect()} == {"train"}
