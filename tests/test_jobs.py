@@ -122,3 +122,25 @@ def test_training_read_prunes_validation_partition(spark):
     plan = train._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dataset" in plan
     assert {r.dataset for r in train.collect()} == {"train"}
+
+
+def test_refresh_restates_and_adds_days_with_daily_partitions(spark):
+    import datetime as dt
+
+    from railtally.operators.stops import clean_stops
+    from railtally.streaming.feed_merge import incremental_refresh
+    from tests.fixtures import STATION
+    from tests.test_feed import HEADER, page_rows
+
+    # Made-up feed: station kind 0 (red only) restated on 2018-12-31, a new day added.
+    at = dt.datetime(2019, 1, 3, 6, 0)
+    rows = page_rows(1, at, [[[str(STATION), "S0", "12/31/2018", "W", "90"],
+                              [str(STATION), "S0", "01/02/2019", "W", "7"]]], header=HEADER)
+    pages = spark.createDataFrame(rows, schemas.FEED_PAGES)
+    out = incremental_refresh(spark, example_rides(spark), clean_stops(stops_df(spark)), pages,
+                              run_folder(spark, "test-refresh"), period_format="yyyy-MM-dd")
+    got = {(r.date.isoformat(), r.line): (r.rides, r.dataset) for r in out.collect()}
+    assert got[("2018-12-31", "red")] == (130.0, "train")
+    assert got[("2019-01-02", "red")] == (7.0, "validation")
+    assert got[("2019-01-01", "red")] == (110.0, "validation")
+    assert got[("2018-12-31", "blue")] == (30.0, "train")
