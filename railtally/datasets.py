@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.config import REQUIRED_RIDERSHIP_COLUMNS
+from railtally.config import CUTOFF_DATE, REQUIRED_RIDERSHIP_COLUMNS
 from railtally.functions.checks import column_presence
 from railtally.functions.dates import parse_date
 from railtally.functions.seasonal import fourier_terms
@@ -139,6 +139,11 @@ def lost_rides_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.lost_rides_by_station(read_station_rides(spark, data_dir), _clean(spark, data_dir))
 
 
+def lost_rides_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and reason, the rows, rides and stations whose rides reach no line."""
+    return audit.lost_rides_by_month(read_station_rides(spark, data_dir), _clean(spark, data_dir))
+
+
 def station_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's total rides per day."""
     return audit.station_daily_totals(read_station_rides(spark, data_dir))
@@ -342,8 +347,7 @@ def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict.future(processed, fit.load_model(spark, f"{root}/model"))
 
 
-def station_series_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the seasonal model to each station's training year; save one row per station."""
+def _station_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = station_daily_totals(spark, data_dir)
     window = totals.where((F.col("date") >= F.add_months(F.lit(fit.SPLIT_DATE), -12))
                           & (F.col("date") < F.lit(fit.SPLIT_DATE)))
@@ -354,6 +358,28 @@ def station_series_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def station_series_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the seasonal model to each station's training year; save one row per station."""
+    return _station_fits(spark, data_dir)
+
+
+def station_validation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out one-step error of each station's own fitted seasonal model.
+
+    Each station is scored over its whole history with the parameters and
+    standardization fitted on its training year, and measured on the held-out
+    days from the split day up to the cutoff, the same year as the line
+    model's validation accuracy.
+    """
+    fitted = _station_fits(spark, data_dir).select(
+        "station_id", "mean", "sd", *fit.SEASONAL_START)
+    packed = panel.pack_points(station_daily_totals(spark, data_dir), "station_id")
+    scored = forecast.score_series(packed.join(fitted, "station_id"), "station_id", "seasonal",
+                                   params=fit.SEASONAL_START)
+    held_out = scored.where(F.col("date") < F.lit(CUTOFF_DATE))
+    return forecast.validation_error(held_out, key="station_id")
+
+
 # --- keeping tables current ----------------------------------------------------
 
 def incremental_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:

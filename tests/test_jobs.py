@@ -144,3 +144,11 @@ def test_refresh_restates_and_adds_days_with_daily_partitions(spark):
     assert got[("2019-01-02", "red")] == (7.0, "validation")
     assert got[("2019-01-01", "red")] == (110.0, "validation")
     assert got[("2018-12-31", "blue")] == (30.0, "train")
+
+
+def test_station_validation_accuracy_is_held_out(spark, sf0001):
+    rows = datasets.station_validation_accuracy(spark, sf0001).collect()
+    assert rows
+    for r in rows:
+        assert 0 < r.n <= 365
+        assert 0.0 <= r.coverage <= 1.0 and r.mae >= 0 and r.rmse >= r.mae
