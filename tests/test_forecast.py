@@ -138,3 +138,35 @@ def test_intervals_and_validation_error(spark):
     err = forecast.validation_error(preds).collect()[0]
     assert (err.n, err.mae, err.mape, err.coverage) == (2, 1.5, 0.2, 0.5)
     assert err.rmse == pytest.approx(math.sqrt((4 + 1) / 2))
+
+
+@pytest.mark.parametrize("kind, model", [
+    ("level", ss.LevelModel(0.9, 0.1, 0.3)),
+    ("trend", ss.TrendModel(0.05, 0.001, 0.2)),
+    ("seasonal", ss.SeasonalModel()),
+])
+def test_score_series_matches_kernel_for_every_model(spark, kind, model):
+    y = _seasonal_series(120, seed=8)
+    y[[3, 4, 60]] = np.nan
+    params = {n: getattr(model, n) for n in forecast.PARAMS[kind]}
+    packed = _packed(spark, {"a": y})
+    got = forecast.score_series(packed, "line", kind, params, split=None).orderBy("date").collect()
+    mean, sd = ss.standardize(y, np.ones(120, dtype=bool))
+    t0 = np.array([(dt.date(2015, 1, 1) - dt.date(1970, 1, 1)).days])
+    means, var, _, _ = ss.kalman_filter(((y - mean) / sd)[None, :], t0, model)
+    observed = np.nonzero(~np.isnan(y))[0]
+    assert [r.pred_mean for r in got] == pytest.approx(list(mean + sd * means[0, observed]))
+    assert [r.pred_sd for r in got] == pytest.approx(list(sd * np.sqrt(var[0, observed])))
+
+
+def test_constant_series_and_single_observation(spark):
+    series = {"flat": np.full(30, 5.0), "one": np.array([7.0])}
+    got = forecast.score_series(_packed(spark, series), "line", "level", split=None).collect()
+    by = {}
+    for r in got:
+        by.setdefault(r.line, []).append(r)
+    assert len(by["flat"]) == 30 and len(by["one"]) == 1
+    # sd 0 is replaced by 1, so predictions approach the constant.
+    assert by["flat"][-1].pred_mean == pytest.approx(5.0, abs=0.05)
+    assert by["one"][0].pred_mean == pytest.approx(7.0)
+    assert all(math.isfinite(r.pred_sd) and r.pred_sd > 0 for r in got)
