@@ -21,6 +21,8 @@ _ODD_INVERSE = pow(_ODD, -1, 1 << 64)
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: All of ASCII but letters and digits.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -64,10 +66,10 @@ class Spans:
 class TextBlock:
     """Some consecutive texts: ``first_row``, their bytes, and where each begins and ends."""
 
-    def __init__(self, first_row: int, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, first_row: int, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE):
         self.first_row, self.data, self.offsets = first_row, data, offsets
         self.rows = len(offsets) - 1
-        inside = ~IS_SPACE[data]
+        inside = ~separators[data]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
@@ -99,8 +101,11 @@ class TextBlock:
         return owner, np.arange(len(owner)) - begun[owner] + self.first_word[:-1][owner]
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """The column's texts in order, null as empty, in blocks of about ``block_bytes``; a longer text is one block."""
+def text_blocks(texts: pa.Array, separators: np.ndarray = IS_SPACE, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+    """The column's texts in order, null as empty, in blocks of about ``block_bytes``; a longer text is one block.
+
+    ``separators`` marks the bytes that end a word, space and the ASCII controls unless told otherwise.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
@@ -111,7 +116,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Tex
     while row < len(texts):
         stop = int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1
         stop = min(max(stop, row + 1), len(texts))
-        yield TextBlock(row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row])
+        yield TextBlock(row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], separators)
         row = stop
 
 
