@@ -72,13 +72,14 @@ def repeated_windows(spark: SparkSession, documents: DataFrame, steps: Steps) ->
     """(doc_id, starts): the first word of each thirteen-word window that an earlier document holds too."""
     docs = documents.select("doc_id", "text")
     anchors = docs.mapInArrow(_anchors, "anchor bigint, doc_id bigint, at int")
-    in_several = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-                  .where("least < most").select("anchor"))
+    # Stored first: a join of two plain tables is one whose large keys Spark splits.
+    in_several = steps.store(anchors.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+                             .where("least < most").select("anchor"))
     seeds = steps.store(anchors.join(in_several, "anchor").groupBy("doc_id").agg(F.collect_list("at").alias("seeds")))
     windows = steps.store(docs.join(seeds, "doc_id").select("doc_id", "text", "seeds")
                           .mapInArrow(_extend, "passage bigint, doc_id bigint, at int"))
-    earliest = (windows.groupBy("passage").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-                .where("least < most").select("passage", "least"))
+    earliest = steps.store(windows.groupBy("passage").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+                           .where("least < most").select("passage", "least"))
     return steps.store(windows.join(earliest, "passage").where("doc_id > least")
                        .groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
 
