@@ -25,6 +25,8 @@ SIMILARITY_PERCENT = 80
 # misses every band with probability (1 - 0.8 ** 4) ** 32, about 5 in 10 ** 8.
 HASH_FUNCTIONS = 64
 BAND_VALUES = 4
+# Documents whose shingle sets one task indexes at a time.
+PART_DOCUMENTS = 1000
 
 _SEEDS = mix(np.arange(1, 2 * HASH_FUNCTIONS + 1, dtype=np.uint64)).astype(np.uint32)
 
@@ -104,12 +106,75 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["high", "low"]).filter(pa.array(kept, pa.bool_()))
 
 
+class _Members:
+    """The shingle sets of some documents, indexed by shingle."""
+
+    def __init__(self, rows: list[tuple[int, int, np.ndarray]]):
+        ids, groups, sets = zip(*rows)
+        self._ids, self._groups = np.array(ids, np.int64), np.array(groups, np.int64)
+        self._sizes = np.array([len(s) for s in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        self._shingles, self._owners = shingles[order], np.repeat(np.arange(len(sets)), self._sizes)[order]
+
+    def similar(self, group: int, shingles: np.ndarray) -> np.ndarray:
+        """Members of other groups that are similar enough to this set."""
+        begins = np.searchsorted(self._shingles, shingles)
+        counts = np.searchsorted(self._shingles, shingles, "right") - begins
+        hits = np.arange(counts.sum()) + np.repeat(begins - (np.cumsum(counts) - counts), counts)
+        common = np.bincount(self._owners[hits], minlength=len(self._ids))
+        enough = 100 * common >= SIMILARITY_PERCENT * (len(shingles) + self._sizes - common)
+        return self._ids[enough & (self._groups != group)]
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of each part's probes to its members, which come first."""
+    part, rows, members = None, [], None
+    for batch in batches:
+        highs, lows = [], []
+        keys = zip(*(batch.column(name).to_pylist() for name in ("main", "part", "probe", "doc_id", "component_id")))
+        for (main, number, probe, doc_id, group), packed in zip(keys, batch.column("shingles")):
+            if (main, number) != part:
+                part, rows, members = (main, number), [], None
+            shingles = np.frombuffer(packed.as_buffer(), np.uint64)
+            if not probe:
+                rows.append((doc_id, group, shingles.copy()))
+            elif rows:
+                members = members or _Members(rows)
+                for other in members.similar(group, shingles).tolist():
+                    highs.append(max(doc_id, other))
+                    lows.append(min(doc_id, other))
+        yield pa.RecordBatch.from_arrays([pa.array(highs, pa.int64()), pa.array(lows, pa.int64())], ["high", "low"])
+
+
+def _stored_sets(docs: DataFrame, wanted: DataFrame, steps: Steps) -> DataFrame:
+    return steps.store(docs.join(wanted.distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles binary"))
+
+
+def _links_across(docs: DataFrame, candidates: DataFrame, steps: Steps) -> DataFrame:
+    """Links between different components among documents that share a bucket with the component ``main``.
+
+    Documents outside a main component are compared with all candidates around it, dealt
+    out in parts of about ``PART_DOCUMENTS``. A set travels once for each part, not once
+    for each pair, and only links come out.
+    """
+    candidates = steps.store(candidates.select("main", "doc_id", "component_id").distinct())
+    parts = steps.store(candidates.groupBy("main").agg(F.ceil(F.count("*") / PART_DOCUMENTS).cast("int").alias("parts")))
+    sets = _stored_sets(docs, candidates.select("doc_id"), steps)
+    rows = candidates.join(parts, "main").join(sets, "doc_id")
+    columns = ["main", "part", "probe", "doc_id", "component_id", "shingles"]
+    members = rows.withColumns({"part": F.pmod(F.xxhash64("doc_id"), "parts").cast("int"), "probe": F.lit(False)})
+    probes = (rows.where("component_id != main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .withColumn("probe", F.lit(True)))
+    return steps.store(members.select(columns).unionByName(probes.select(columns))
+                       .repartition("main", "part").sortWithinPartitions("main", "part", "probe")
+                       .mapInArrow(_compare, "high bigint, low bigint"))
+
+
 def _links(docs: DataFrame, pairs: DataFrame, steps: Steps) -> DataFrame:
     """The candidate pairs (high, low) that are similar enough on their full shingle sets."""
     pairs = steps.store(pairs.distinct())
-    wanted = pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct()
-    sets = steps.store(docs.join(wanted, "doc_id", "left_semi")
-                       .mapInArrow(_sets, "doc_id bigint, shingles binary"))
+    sets = _stored_sets(docs, pairs.select(F.explode(F.array("high", "low")).alias("doc_id")), steps)
     return steps.store(
         pairs.join(sets.select(F.col("doc_id").alias("low"), F.col("shingles").alias("low_set")), "low")
         .join(sets.select(F.col("doc_id").alias("high"), F.col("shingles").alias("high_set")), "high")
@@ -132,9 +197,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     Links are confirmed in two passes. The first compares each class with the
     smallest and the largest of each band bucket, which joins nearly all copies.
-    The second compares, bucket by bucket, whatever is still in different
-    groups, so no link that a band shows is left out and yet the many pairs
-    inside a large group are never listed.
+    The second compares whatever shares a bucket and is still in different groups,
+    so no link that a band shows is left out and yet pairs are never listed.
     """
     steps = Steps(spark, "near-duplicates")
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
@@ -144,24 +208,20 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     classes = steps.store(sketches.where("n_shingles > 0").groupBy(*one_set).agg(F.min("doc_id").alias("class_id")))
     buckets = (sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
                .select("doc_id", F.explode("bands").alias("bucket")))
-    ends = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-            .where("least < most"))
+    # Stored first: a join of two plain tables is one whose large keys Spark splits.
+    ends = steps.store(buckets.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+                       .where("least < most"))
     buckets = steps.store(buckets.join(ends, "bucket"))
 
     with_ends = buckets.select("doc_id", F.explode(F.array("least", "most")).alias("end")).where("doc_id != end")
     links = _links(docs, with_ends.select(*_pair("doc_id", "end")), steps)
     groups = components(links, steps)
 
-    member = (buckets.select("bucket", "doc_id").join(groups, "doc_id", "left")
-              .withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    split = (member.groupBy("bucket").agg(F.min("component_id").alias("main"), F.max("component_id").alias("other"))
-             .where("main < other").select("bucket", "main"))
-    member = steps.store(member.join(split, "bucket"))
-    outside = member.where("component_id != main").select(
-        "bucket", F.col("doc_id").alias("outside_id"), F.col("component_id").alias("outside_component"))
-    apart = (member.join(outside, "bucket")
-             .where("component_id != outside_component and (component_id = main or doc_id < outside_id)"))
-    more = _links(docs, apart.select(*_pair("doc_id", "outside_id")), steps)
+    member = steps.store(buckets.select("bucket", "doc_id").join(groups, "doc_id", "left")
+                         .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    split = steps.store(member.groupBy("bucket").agg(
+        F.min("component_id").alias("main"), F.max("component_id").alias("other")).where("main < other").select("bucket", "main"))
+    more = _links_across(docs, member.join(split, "bucket"), steps)
     if not more.isEmpty():
         groups = components(links.unionByName(more), steps)
 
