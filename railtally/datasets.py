@@ -237,8 +237,8 @@ def late_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stops_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest stop-list fetch cast to the stop schema."""
-    return feed.stops_refresh(read_feed_pages(spark, data_dir))
+    """Replace the stop table by the newest stop-list fetch, in a fresh run folder; return it."""
+    return ingest.refresh_stops(spark, read_feed_pages(spark, data_dir), run_folder(spark, "stops"))
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +313,8 @@ def pooled_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = spark.createDataFrame(
         [(i, c["rho"], c["q"], c["h"]) for i, c in enumerate(LEVEL_GRID)],
         "candidate int, rho double, q double, h double")
-    return grid.join(losses, "candidate").select("rho", "q", "h", "loss", "n_obs")
+    return grid.join(losses, "candidate", "left").select(
+        "rho", "q", "h", F.coalesce("loss", F.lit(0.0)).alias("loss"), F.coalesce("n_obs", F.lit(0)).alias("n_obs"))
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, DataFrame]:
@@ -343,14 +344,19 @@ def validation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of forecasts past each line's last day, from the saved model."""
-    root, processed, _ = _fitted(spark, data_dir)
-    return predict.future(processed, fit.load_model(spark, f"{root}/model"))
+    root, _, _ = _fitted(spark, data_dir)
+    return predict.future(temporal_split(spark, data_dir), fit.load_model(spark, f"{root}/model"))
+
+
+def stations_training_days(totals: DataFrame) -> DataFrame:
+    """Each station's days in the year before the split; all its days if it has none there."""
+    inside = ((F.col("date") >= F.add_months(F.lit(fit.SPLIT_DATE), -12)) & (F.col("date") < F.lit(fit.SPLIT_DATE)))
+    missing = totals.groupBy("station_id").agg(F.max(inside).alias("trained")).where("not trained").select("station_id")
+    return totals.where(inside).unionByName(totals.join(missing, "station_id", "left_semi"))
 
 
 def _station_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = station_daily_totals(spark, data_dir)
-    window = totals.where((F.col("date") >= F.add_months(F.lit(fit.SPLIT_DATE), -12))
-                          & (F.col("date") < F.lit(fit.SPLIT_DATE)))
+    window = stations_training_days(station_daily_totals(spark, data_dir))
     packed = panel.pack_points(window, "station_id")
     fitted = forecast.fit_each_series(packed, "station_id", fit.SEASONAL_START)
     out = run_folder(spark, "station_models")

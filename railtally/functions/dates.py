@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/year with one- or two-digit month and day and a four-digit year.
-MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Year-month-day, optionally followed by a zero time of day.
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00\.000)?$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00\.000)?\z"
 
 
 def try_parse_date(text: Column) -> Column:

@@ -274,7 +274,7 @@ def _fit_chunk(part: pd.DataFrame, key: str, start: np.ndarray, rounds: int, ste
         active[worse] = steps[worse] >= min_step
     params = _params_from_theta(theta)
     return pd.DataFrame({key: part[key].to_numpy(), "mean": mean, "sd": sd, **params,
-                         "loss": best, "n_obs": n_obs})
+                         "loss": best, "n_obs": n_obs, "converged": ~active})
 
 
 def fit_each_series(packed: DataFrame, key: str, start: dict, rounds: int = 8,
@@ -282,12 +282,13 @@ def fit_each_series(packed: DataFrame, key: str, start: dict, rounds: int = 8,
     """Fit the seasonal model to every packed series separately, in parallel.
 
     Each series runs its own compass search; within a chunk all series and
-    all their neighbours are filtered as one NumPy batch.
+    all their neighbours are filtered as one NumPy batch. ``converged`` is false
+    where ``rounds`` ended a search that could still improve.
     """
     theta0 = _theta_from_params(start)
     key_type = packed.schema[key].dataType.simpleString()
     schema = (f"{key} {key_type}, mean double, sd double, q_level double, q_slope double, "
-              "q_transient double, h double, rho double, loss double, n_obs bigint")
+              "q_transient double, h double, rho double, loss double, n_obs bigint, converged boolean")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

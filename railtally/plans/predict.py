@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.config import LINES, SPLIT_DATE
+from railtally.config import RESTRICTED_SERVICE, SPLIT_DATE
 from railtally.operators import forecast, panel
 from railtally.plans.fit import SEASONAL_START
 
@@ -21,13 +21,13 @@ PARAM_COLUMNS = ["mean", "sd", *SEASONAL_START]
 def _packed_with_model(processed: DataFrame, model: DataFrame) -> DataFrame:
     """Packed line series with their model row.
 
-    The model has one row per line, so at most ``len(LINES)`` rows: a proven
-    bound that makes broadcasting it safe and keeps the packed series where
-    the packing spread them.
+    A line without rows in the training year has no row in the model; it gets
+    the shared fitted parameters and is standardized by its own rides.
     """
-    packed = panel.line_points(processed)
-    rows = model.select("line", *PARAM_COLUMNS).where(F.col("line").isin(list(LINES)))
-    return packed.join(F.broadcast(rows), "line", "left")
+    packed = panel.line_points(processed).join(model.select("line", *PARAM_COLUMNS), "line", "left")
+    shared = model.select(*SEASONAL_START).first()
+    return packed.withColumns(
+        {name: F.coalesce(name, F.lit(shared[name])) for name in SEASONAL_START} if shared else {})
 
 
 def predictions(processed: DataFrame, model: DataFrame, z: float = 1.96) -> DataFrame:
@@ -39,10 +39,12 @@ def predictions(processed: DataFrame, model: DataFrame, z: float = 1.96) -> Data
 
 def future(processed: DataFrame, model: DataFrame, horizon: int = 28,
            z: float = 1.96) -> DataFrame:
-    """Forecasts for the ``horizon`` days after each line's last observed day."""
+    """Forecasts for the ``horizon`` days after each line's last observed day, on days it runs."""
     scored = forecast.score_series(_packed_with_model(processed, model), "line", "seasonal",
                                    params=SEASONAL_START, split=SPLIT_DATE, horizon=horizon)
-    return forecast.with_intervals(scored, z)
+    weekdays = [line for line, kinds in RESTRICTED_SERVICE.items() if kinds == ("W",)]
+    runs = ~F.col("line").isin(weekdays) | (F.weekday("date") < 5)
+    return forecast.with_intervals(scored.where(runs), z)
 
 
 def run(spark: SparkSession, processed: DataFrame, model: DataFrame, output: str) -> DataFrame:

@@ -23,8 +23,8 @@ from railtally.config import RIDERSHIP_COLUMNS, RIDERSHIP_RESOURCE, STOP_COLUMNS
 from railtally.functions.dates import try_parse_date
 
 POSITION = ["fetch_id", "page_no", "row_no"]
-DIGITS = r"^[0-9]+$"
-OPTIONAL_DIGITS = r"^[0-9]*$"
+DIGITS = r"^[0-9]+\z"
+OPTIONAL_DIGITS = r"^[0-9]*\z"
 
 
 def fetch_headers(pages: DataFrame) -> DataFrame:
