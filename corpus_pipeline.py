@@ -35,14 +35,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Texts without a repeat stay as they are; the others keep their remaining words, with
     n_chars brought up to date. Documents of which nothing is left go.
     """
-    cut = without_repeats(spark, docs).where("n_removed > 0").select("doc_id", "kept_text")
-    text = F.coalesce("kept_text", "text")
-    changed = {"text": text}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(
-            F.char_length("kept_text")).cast(docs.schema["n_chars"].dataType)
-    return (docs.join(cut, "doc_id", "left").where("kept_text is null or kept_text != ''")
-            .withColumns(changed).select(docs.columns))
+    cut = without_repeats(spark, docs).where("n_removed > 0").select("doc_id", "kept_text").alias("cut")
+    rest = F.col("cut.kept_text")
+    columns = {name: F.col(f"docs.`{name}`") for name in docs.columns}
+    columns["text"] = F.coalesce(rest, columns["text"])
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(rest.isNull(), columns["n_chars"]).otherwise(
+            F.char_length(rest)).cast(docs.schema["n_chars"].dataType)
+    return (docs.alias("docs").join(cut, F.col("docs.doc_id") == F.col("cut.doc_id"), "left")
+            .where(rest.isNull() | (rest != "")).select(*(column.alias(name) for name, column in columns.items())))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

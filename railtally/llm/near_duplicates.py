@@ -27,6 +27,7 @@ HASH_FUNCTIONS = 64
 BAND_VALUES = 4
 # Documents whose shingle sets one task indexes at a time.
 PART_DOCUMENTS = 1000
+FILTER_BITS = 1 << 24
 
 _SEEDS = mix(np.arange(1, 2 * HASH_FUNCTIONS + 1, dtype=np.uint64)).astype(np.uint32)
 
@@ -148,10 +149,24 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stored_sets(docs: DataFrame, wanted: DataFrame, steps: Steps) -> DataFrame:
-    return steps.store(docs.join(wanted.distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles binary"))
+    """Shingle sets of the wanted documents.
+
+    A bitmap of hashed ids, 2 MB of bits whatever the input, is broadcast first and keeps
+    nearly all other texts out of the shuffle; the join then decides exactly.
+    """
+    def slot(part: str):
+        return F.expr(f"pmod(xxhash64(doc_id), {FILTER_BITS}) {part}")
+
+    wanted = steps.store(wanted.distinct())
+    bitmap = wanted.groupBy(slot("div 64").alias("word")).agg(F.expr(
+        f"bit_or(shiftleft(1L, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64 as int)))").alias("bits"))
+    likely = (docs.join(F.broadcast(bitmap), slot("div 64") == F.col("word"))
+              .where(F.expr(f"getbit(bits, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64 as int)) = 1"))
+              .select("doc_id", "text"))
+    return steps.store(likely.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles binary"))
 
 
-def _links_across(docs: DataFrame, candidates: DataFrame, steps: Steps) -> DataFrame:
+def _links_across(sets: DataFrame, candidates: DataFrame, steps: Steps) -> DataFrame:
     """Links between different components among documents that share a bucket with the component ``main``.
 
     Documents outside a main component are compared with all candidates around it, dealt
@@ -160,7 +175,6 @@ def _links_across(docs: DataFrame, candidates: DataFrame, steps: Steps) -> DataF
     """
     candidates = steps.store(candidates.select("main", "doc_id", "component_id").distinct())
     parts = steps.store(candidates.groupBy("main").agg(F.ceil(F.count("*") / PART_DOCUMENTS).cast("int").alias("parts")))
-    sets = _stored_sets(docs, candidates.select("doc_id"), steps)
     rows = candidates.join(parts, "main").join(sets, "doc_id")
     columns = ["main", "part", "probe", "doc_id", "component_id", "shingles"]
     members = rows.withColumns({"part": F.pmod(F.xxhash64("doc_id"), "parts").cast("int"), "probe": F.lit(False)})
@@ -171,10 +185,8 @@ def _links_across(docs: DataFrame, candidates: DataFrame, steps: Steps) -> DataF
                        .mapInArrow(_compare, "high bigint, low bigint"))
 
 
-def _links(docs: DataFrame, pairs: DataFrame, steps: Steps) -> DataFrame:
+def _links(sets: DataFrame, pairs: DataFrame, steps: Steps) -> DataFrame:
     """The candidate pairs (high, low) that are similar enough on their full shingle sets."""
-    pairs = steps.store(pairs.distinct())
-    sets = _stored_sets(docs, pairs.select(F.explode(F.array("high", "low")).alias("doc_id")), steps)
     return steps.store(
         pairs.join(sets.select(F.col("doc_id").alias("low"), F.col("shingles").alias("low_set")), "low")
         .join(sets.select(F.col("doc_id").alias("high"), F.col("shingles").alias("high_set")), "high")
@@ -214,14 +226,17 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     buckets = steps.store(buckets.join(ends, "bucket"))
 
     with_ends = buckets.select("doc_id", F.explode(F.array("least", "most")).alias("end")).where("doc_id != end")
-    links = _links(docs, with_ends.select(*_pair("doc_id", "end")), steps)
+    pairs = steps.store(with_ends.select(*_pair("doc_id", "end")).distinct())
+    # Every document of a shared bucket is in a pair, so these sets serve both passes.
+    sets = _stored_sets(docs, pairs.select(F.explode(F.array("high", "low")).alias("doc_id")), steps)
+    links = _links(sets, pairs, steps)
     groups = components(links, steps)
 
     member = steps.store(buckets.select("bucket", "doc_id").join(groups, "doc_id", "left")
                          .withColumn("component_id", F.coalesce("component_id", "doc_id")))
     split = steps.store(member.groupBy("bucket").agg(
         F.min("component_id").alias("main"), F.max("component_id").alias("other")).where("main < other").select("bucket", "main"))
-    more = _links_across(docs, member.join(split, "bucket"), steps)
+    more = _links_across(sets, member.join(split, "bucket"), steps)
     if not more.isEmpty():
         groups = components(links.unionByName(more), steps)
 
