@@ -62,17 +62,16 @@ def reply_order(spark: SparkSession, messages: DataFrame) -> DataFrame:
     messages = steps.store(messages.where("conv_id is not null and turn is not null").groupBy(*keys)
                            .agg(F.min(F.struct("role", "text")).alias("m")).select(*keys, "m.role", "m.text"))
     parents = steps.store(answered(messages))
-    # Each turn of the loop doubles how far up a message sees, until all see their root.
-    above = parents.select(*keys, F.col("parent").alias("root"), F.lit(1).alias("depth"))
-    while True:
-        further = above.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        above = steps.store(above.join(further, ["conv_id", "root"], "left").select(
+    # Each turn of the loop doubles how far up a message sees; those that see their root are done.
+    above = parents.select(*keys, F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
+    while not above.where("not done").isEmpty():
+        further = above.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"),
+                               F.col("depth").alias("more"), F.col("done").alias("ends"))
+        moved = above.where("not done").join(further, ["conv_id", "root"], "left").select(
             *keys, F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")))
-        if above.where("moved").isEmpty():
-            break
-        above = above.drop("moved")
-    return (messages.join(parents, keys, "left").join(above.drop("moved"), keys, "left")
+            F.coalesce("ends", F.lit(True)).alias("done"))
+        above = steps.store(above.where("done").unionByName(moved))
+    return (messages.join(parents, keys, "left").join(above.drop("done"), keys, "left")
             .select(*keys, "role", "parent", F.coalesce("root", "turn").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"),
                     own_text(F.col("text")).alias("text"))
             .repartitionByRange("conv_id", "root", "depth", "turn").sortWithinPartitions("conv_id", "root", "depth", "turn"))
