@@ -16,15 +16,15 @@ from railtally.config import CUTOFF_DATE, REQUIRED_RIDERSHIP_COLUMNS
 from railtally.functions.checks import column_presence
 from railtally.functions.dates import parse_date
 from railtally.functions.seasonal import fourier_terms
-from railtally.operators import allocation, audit, panel, splits, stops as stop_ops
-from railtally import schemas
+from railtally.operators import allocation, audit, panel, service_history, splits, stops as stop_ops
+from railtally import jobs, schemas
 from railtally.operators import feed_history
 from railtally.operators import forecast
-from railtally.plans import fit, ingest, predict, preprocess
+from railtally.plans import backtest, fit, ingest, predict, preprocess
 from railtally.session import run_folder
 from railtally.sources import csv_files, feed
 from railtally.streaming import feed_merge
-from railtally.sources.tables import read_feed_pages, read_raw, read_station_rides, read_stops
+from railtally.sources.tables import read_feed_pages, read_raw, read_station_rides, read_stops, table_path
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,22 @@ def _processed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_raw(spark, data_dir, "stops"))
 
 
+def line_share_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line and month, the share of its rides that stations with several lines gave."""
+    return allocation.line_share_changes(read_station_rides(spark, data_dir), _clean(spark, data_dir))
+
+
+def station_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which day until which day each line served each station."""
+    return service_history.station_line_history(read_raw(spark, data_dir, "stop_history"))
+
+
+def dated_line_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rides per line from the merged ridership, split over the lines of each very day."""
+    return service_history.dated_line_ridership(
+        ridership_upsert(spark, data_dir), read_raw(spark, data_dir, "stop_history"))
+
+
 # --- splits and the preprocess job -----------------------------------------
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +215,16 @@ def paged_scan_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.paged_scan_limit(read_feed_pages(spark, data_dir), n=10)
 
 
+def fetch_ridership_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most 100 rows of the newest ridership fetch as named text columns."""
+    return feed.ridership_limit(read_feed_pages(spark, data_dir), n=100)
+
+
+def fetch_stops_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most 100 rows of the newest stop-list fetch as named text columns."""
+    return feed.stops_limit(read_feed_pages(spark, data_dir), n=100)
+
+
 def tabulate_ridership_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridership feed rows as named text columns."""
     t = feed.tabulate_ridership(read_feed_pages(spark, data_dir))
@@ -337,6 +363,19 @@ def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict.run(spark, processed, model, f"{root}/predictions")
 
 
+def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, preprocess, fit and predict in a fresh run folder; return the written predictions."""
+    written = jobs.run_all(spark, table_path(data_dir, "station_rides"), table_path(data_dir, "feed_pages"),
+                           run_folder(spark, "jobs"))
+    return written.select("line", "date", "actual", "pred_mean", "lower", "upper")
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts up to four weeks ahead from the first day of each month of 2019, beside a naive one."""
+    _, processed, model = _fitted(spark, data_dir)
+    return backtest.rolling_backtest(processed, model)
+
+
 def validation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line, the saved model's one-step error on the validation period."""
     return forecast.validation_error(predict_job(spark, data_dir))

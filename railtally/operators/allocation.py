@@ -8,11 +8,11 @@ station that day, then summed per date, day type and line:
 The ride facts join the compact per-station bridge (one row per station, with
 its line array) before any fan-out, so the join moves one row per fact; the
 per-line rows appear afterwards through a narrow ``explode``. The bridge is
-broadcast only when the stop list's row count proves it small
-(``stops.bounded_broadcast``); otherwise Spark plans a shuffle join in which
-AQE splits the hub station's skewed partition. The final sum is a
-partial-then-final hash aggregate, so the hub's many partial rows are
-combined map-side before the shuffle.
+broadcast only when the stop list's row count proves it small; otherwise the
+join also uses a part of the day as key, so a busy station's rows spread over
+many tasks (``stops.join_bridge``). The final sum is a partial-then-final hash
+aggregate, so the hub's many partial rows are combined map-side before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from railtally.config import EXPRESS_MASKS, LINES, RESTRICTED_SERVICE
 from railtally.functions.dates import parse_date
 from railtally.operators.stops import (
-    STATION_LINES_SQL, bounded_broadcast, lines_running_on, service_bridge, station_bridge,
+    STATION_LINES_SQL, join_bridge, lines_running_on, service_bridge, station_bridge,
 )
 
 
@@ -41,10 +41,8 @@ def parse_ride_dates(rides: DataFrame) -> DataFrame:
 
 def _joined(rides: DataFrame, clean_stops: DataFrame, lines: Sequence[str],
             service: Mapping[str, Sequence[str]], express_masks: Mapping[str, str]) -> DataFrame:
-    bridge = bounded_broadcast(service_bridge(clean_stops, lines, service, express_masks),
-                               clean_stops)
-    facts = parse_ride_dates(rides)
-    joined = facts.join(bridge, facts["station_id"] == bridge["map_id"])
+    bridge = service_bridge(clean_stops, lines, service, express_masks)
+    joined = join_bridge(parse_ride_dates(rides), bridge, clean_stops)
     return joined.withColumn("running", lines_running_on(F.col("daytype"), service))
 
 
@@ -90,6 +88,21 @@ def line_daily_ridership(rides: DataFrame, clean_stops: DataFrame,
             .agg(F.coalesce(F.sum("share"), F.lit(0.0)).alias("rides")))
 
 
+def line_share_changes(rides: DataFrame, clean_stops: DataFrame, **kwargs) -> DataFrame:
+    """Per line and month, its rides and the share of them that stations with several lines gave.
+
+    ``junction_share`` tells how much of a line's total rests on the even split. A row counts
+    as a junction's when two or more lines run there that day. The share is null without rides.
+    """
+    kept = rides.where(F.col("date").isNotNull() & F.col("daytype").isNotNull())
+    part = F.col("rides").cast("double") / F.col("n_lines")
+    sums = (station_line_days(kept, clean_stops, **kwargs)
+            .groupBy("line", F.trunc("date", "month").alias("month"))
+            .agg(F.coalesce(F.sum(part), F.lit(0.0)).alias("rides"),
+                 F.coalesce(F.sum(F.when(F.col("n_lines") >= 2, part)), F.lit(0.0)).alias("junction_rides")))
+    return sums.withColumn("junction_share", F.when(F.col("rides") != 0, F.col("junction_rides") / F.col("rides")))
+
+
 def express_stations(rides: DataFrame, clean_stops: DataFrame,
                      express_line: str = "purple_express",
                      lines: Sequence[str] = LINES,
@@ -148,6 +161,17 @@ WHERE date IS NOT NULL AND daytype IS NOT NULL
 GROUP BY date, daytype, line
 """
 
+LINE_SHARE_CHANGES_SQL = f"""
+SELECT *, CASE WHEN rides <> 0 THEN junction_rides / rides END AS junction_share
+FROM (
+    SELECT line, CAST(date_trunc('month', date) AS DATE) AS month,
+           coalesce(sum(CAST(rides AS DOUBLE) / n_lines), 0.0) AS rides,
+           coalesce(sum(CAST(rides AS DOUBLE) / n_lines) FILTER (WHERE n_lines >= 2), 0.0) AS junction_rides
+    FROM ({STATION_LINE_DAYS_SQL})
+    WHERE date IS NOT NULL AND daytype IS NOT NULL
+    GROUP BY ALL)
+"""
+
 EXPRESS_STATIONS_SQL = f"""
 SELECT DISTINCT r.station_id
 FROM station_rides r

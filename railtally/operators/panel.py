@@ -1,7 +1,7 @@
 """Gap-free daily series: panels on a calendar, packed arrays, and coverage.
 
-Calendars come from each series' first and last day (``sequence`` +
-``explode``), and observations join them on (series, date). Their size is
+Observations are aggregated to one row per series and day first, and gaps are
+filled from each row's next day, so the facts are read once. A panel's size is
 bounded by series times days, never by the number of fact rows.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.config import SPLIT_DATE
@@ -18,11 +18,14 @@ from railtally.config import SPLIT_DATE
 def calendar_panel(observed: DataFrame, key: str, value: str = "rides") -> DataFrame:
     """Lay one value per (key, date) on a daily calendar from first to last date.
 
-    ``observed`` has one row per (key, date). Days without a row get null.
+    ``observed`` has one row per (key, date). Days without a row get null: each row is
+    followed by the days up to the series' next one.
     """
-    bounds = observed.groupBy(key).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    calendar = bounds.select(key, F.explode(F.sequence("lo", "hi")).alias("date"))
-    return calendar.join(observed.select(key, "date", value), [key, "date"], "left")
+    next_date = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
+    rows = observed.select(key, "date", value, F.coalesce(F.date_sub(next_date, 1), "date").alias("until"))
+    return rows.select(
+        key, F.col("date").alias("observed"), value, F.explode(F.sequence("date", "until")).alias("date")
+    ).select(key, "date", F.when(F.col("date") == F.col("observed"), F.col(value)).alias(value))
 
 
 def daily_panel(line_days: DataFrame) -> DataFrame:

@@ -146,17 +146,21 @@ def service_bridge(clean: DataFrame, lines: Sequence[str] = LINES,
                .alias(_class_column(d)) for d in classes])
 
 
-def bounded_broadcast(bridge: DataFrame, clean: DataFrame,
-                      max_stops: int = BROADCAST_MAX_STOPS) -> DataFrame:
-    """Mark ``bridge`` for broadcast when its size is proven small, else leave it.
-
-    The bridge has at most one row per stop, so counting the stop list (a
-    small table) bounds it. Without the hint, AQE may broadcast whichever side
-    looks smaller at run time, which on small data can be the fact side.
+def join_bridge(facts: DataFrame, bridge: DataFrame, clean: DataFrame, how: str = "inner",
+                max_stops: int = BROADCAST_MAX_STOPS, spread: int = 64) -> DataFrame:
+    """Join ride facts with parsed dates to the station bridge.
+
+    The bridge has at most one row per stop, so the stop list's row count bounds it. Up to
+    ``max_stops`` it is broadcast. Beyond, both sides are shuffled on the station and one of
+    ``spread`` parts of the days, which splits a busy station's rows over that many tasks;
+    the bridge, far smaller than the facts, is repeated for each part.
     """
     if clean.count() <= max_stops:
-        return F.broadcast(bridge)
-    return bridge
+        return facts.join(F.broadcast(bridge), F.col("station_id") == F.col("map_id"), how)
+    facts = facts.withColumn("day_part", F.pmod(F.hash("date"), F.lit(spread)))
+    parts = bridge.withColumn("bridge_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return facts.join(parts.hint("shuffle_hash"), (F.col("station_id") == F.col("map_id"))
+                      & (F.col("day_part") == F.col("bridge_part")), how).drop("day_part", "bridge_part")
 
 
 def lines_running_on(daytype: Column,

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from railtally.config import RESTRICTED_SERVICE, SPLIT_DATE
 from railtally.operators import forecast, panel
 from railtally.plans.fit import SEASONAL_START
+from railtally.sources import versions
 
 PARAM_COLUMNS = ["mean", "sd", *SEASONAL_START]
 
 
-def _packed_with_model(processed: DataFrame, model: DataFrame) -> DataFrame:
+def packed_with_model(processed: DataFrame, model: DataFrame) -> DataFrame:
     """Packed line series with their model row.
 
     A line without rows in the training year has no row in the model; it gets
@@ -32,7 +33,7 @@ def _packed_with_model(processed: DataFrame, model: DataFrame) -> DataFrame:
 
 def predictions(processed: DataFrame, model: DataFrame, z: float = 1.96) -> DataFrame:
     """One-step predictions with intervals for every observed line-day."""
-    scored = forecast.score_series(_packed_with_model(processed, model), "line", "seasonal",
+    scored = forecast.score_series(packed_with_model(processed, model), "line", "seasonal",
                                    params=SEASONAL_START, split=SPLIT_DATE)
     return forecast.with_intervals(scored, z)
 
@@ -40,7 +41,7 @@ def predictions(processed: DataFrame, model: DataFrame, z: float = 1.96) -> Data
 def future(processed: DataFrame, model: DataFrame, horizon: int = 28,
            z: float = 1.96) -> DataFrame:
     """Forecasts for the ``horizon`` days after each line's last observed day, on days it runs."""
-    scored = forecast.score_series(_packed_with_model(processed, model), "line", "seasonal",
+    scored = forecast.score_series(packed_with_model(processed, model), "line", "seasonal",
                                    params=SEASONAL_START, split=SPLIT_DATE, horizon=horizon)
     weekdays = [line for line, kinds in RESTRICTED_SERVICE.items() if kinds == ("W",)]
     runs = ~F.col("line").isin(weekdays) | (F.weekday("date") < 5)
@@ -49,5 +50,4 @@ def future(processed: DataFrame, model: DataFrame, horizon: int = 28,
 
 def run(spark: SparkSession, processed: DataFrame, model: DataFrame, output: str) -> DataFrame:
     """Score, write the predictions table and return it."""
-    predictions(processed, model).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    return versions.replace(predictions(processed, model), output)

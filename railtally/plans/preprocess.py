@@ -1,6 +1,6 @@
 """Preprocess job: the processed line-day table, labelled train or validation.
 
-One lazy plan from the raw ridership and stop tables to a Parquet table
+One lazy plan from the raw ridership and stop tables to a versioned table
 partitioned by ``dataset``, so the fit job's read of the training rows prunes
 the validation partition.
 """
@@ -18,6 +18,7 @@ from railtally.functions.checks import require_columns
 from railtally.operators.allocation import line_daily_ridership
 from railtally.operators.splits import before_cutoff, label_split
 from railtally.operators.stops import clean_stops
+from railtally.sources import versions
 from railtally.sources.tables import conform
 
 
@@ -32,19 +33,13 @@ def processed_rows(raw_rides: DataFrame, raw_stops: DataFrame,
     return label_split(line_days, split).select("date", "daytype", "line", "rides", "dataset")
 
 
-def write_processed(rows: DataFrame, output: str) -> None:
-    """Replace the processed table at ``output`` entirely, partitioned by dataset."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("dataset").parquet(output))
-
-
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
     """The processed table in its column order."""
-    return spark.read.parquet(path).select("date", "daytype", "line", "rides", "dataset")
+    return versions.read_version(spark, path).select("date", "daytype", "line", "rides", "dataset")
 
 
 def run(spark: SparkSession, raw_rides: DataFrame, raw_stops: DataFrame, output: str,
         split: dt.date = SPLIT_DATE, cutoff: dt.date | None = CUTOFF_DATE) -> DataFrame:
-    """Build, write and return the processed table."""
-    write_processed(processed_rows(raw_rides, raw_stops, split, cutoff), output)
+    """Build the processed table, replace the one at ``output`` and return it."""
+    versions.write_version(processed_rows(raw_rides, raw_stops, split, cutoff), output, "dataset")
     return read_processed(spark, output)

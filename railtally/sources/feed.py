@@ -100,6 +100,21 @@ def tabulate_stops(pages: DataFrame, resource: str = STOPS_RESOURCE) -> DataFram
     return tabulate(data_rows(pages, resource), STOP_COLUMNS)
 
 
+def ridership_limit(pages: DataFrame, resource: str = RIDERSHIP_RESOURCE, n: int | str | float = 100) -> DataFrame:
+    """At most ``n`` rows of the newest ridership fetch as named text columns."""
+    return _newest_rows(pages, resource, RIDERSHIP_COLUMNS, n)
+
+
+def stops_limit(pages: DataFrame, resource: str = STOPS_RESOURCE, n: int | str | float = 100) -> DataFrame:
+    """At most ``n`` rows of the newest stop-list fetch as named text columns."""
+    return _newest_rows(pages, resource, STOP_COLUMNS, n)
+
+
+def _newest_rows(pages: DataFrame, resource: str, columns: Sequence[str], n: int | str | float) -> DataFrame:
+    newest = pages.join(newest_fetch(pages, resource), "fetch_id", "left_semi")
+    return tabulate(data_rows(newest, resource), columns).select(*columns).limit(max(int(n), 0))
+
+
 def ridership_failure(n_columns: int = len(RIDERSHIP_COLUMNS)) -> Column:
     """The first validation check a tabulated ridership row fails, or null.
 

@@ -25,10 +25,10 @@ def _numbers(spark: SparkSession, table: str) -> list[int]:
     return sorted(int(name.removeprefix("version-")) for name in names if name.startswith("version-"))
 
 
-def write_version(rows: DataFrame, table: str) -> None:
+def write_version(rows: DataFrame, table: str, *partition_by: str) -> None:
     """Replace the table by ``rows``, which may be read from it. Older versions stay."""
     number = max(_numbers(rows.sparkSession, table), default=0) + 1
-    rows.write.parquet(f"{table}/{_NAME.format(number)}")
+    rows.write.partitionBy(*partition_by).parquet(f"{table}/{_NAME.format(number)}")
 
 
 def read_version(spark: SparkSession, table: str) -> DataFrame:
@@ -38,3 +38,14 @@ def read_version(spark: SparkSession, table: str) -> DataFrame:
         if exists(spark, f"{path}/_SUCCESS"):
             return spark.read.parquet(path)
     raise FileNotFoundError(f"no complete version of {table}")
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version at ``path``, or its plain Parquet files where it has no versions."""
+    return read_version(spark, path) if _numbers(spark, path) else spark.read.parquet(path)
+
+
+def replace(rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
+    """Write ``rows`` as the table's new version and return it read back."""
+    write_version(rows, table, *partition_by)
+    return read_version(rows.sparkSession, table)

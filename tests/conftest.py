@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtally.session import SESSION_DEFAULTS
 
-TABLES = ("station_rides", "stops", "feed_pages")
+TABLES = ("station_rides", "stops", "feed_pages", "stop_history")
 
 
 @pytest.fixture(scope="session")

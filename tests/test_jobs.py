@@ -9,7 +9,7 @@ from railtally import datasets, schemas
 from railtally.operators import feed_history
 from railtally.plans import ingest, preprocess
 from railtally.session import run_folder
-from railtally.sources import csv_files
+from railtally.sources import csv_files, versions
 from railtally.sources.tables import read_feed_pages, read_raw, read_station_rides
 from tests.conftest import assert_same_rows, spark_rows
 from tests.fixtures import example_rides, rides_df, stops_df
@@ -19,7 +19,7 @@ def test_preprocess_writes_dataset_partitions_and_replaces_output(spark):
     out = run_folder(spark, "test-processed")
     first = preprocess.run(spark, example_rides(spark), stops_df(spark), out)
     assert {r.dataset for r in first.collect()} == {"train", "validation"}
-    path = out.replace("file:", "")
+    path = os.path.join(out.replace("file:", ""), "version-0000000001")
     assert sorted(p for p in os.listdir(path) if p.startswith("dataset=")) == [
         "dataset=train", "dataset=validation"]
     only_train = example_rides(spark).where(F.col("date") == "12/31/2018")
@@ -33,7 +33,7 @@ def test_ingest_rerun_gives_same_rows(spark, sf0001):
     a = spark_rows(ingest.run(spark, pages, root))
     b = spark_rows(ingest.run(spark, pages, root))
     assert_same_rows(a, b)
-    assert spark.read.parquet(f"{root}/stops").count() > 0
+    assert versions.read_version(spark, f"{root}/stops").count() > 0
 
 
 def test_upsert_is_idempotent(spark, sf0001):

@@ -42,7 +42,7 @@ def test_stop_inside_a_replacement_loses_nothing(spark, sf0001, monkeypatch):
     whole.initialize(read_station_rides(spark, sf0001))
     whole.apply(pages, 0)
 
-    def stop_halfway(staged, target, within):
+    def stop_halfway(staged, target):
         # What a stop leaves behind: months emptied before their new rows are moved in.
         months = spark.read.parquet(staged).select("period").distinct()
         rows = spark.read.parquet(target)
@@ -79,7 +79,7 @@ def test_forecast_of_a_line_the_model_lacks(spark):
     parameters = {**fit.SEASONAL_START, "h": 0.5}
     model = spark.createDataFrame([("red", 100.0, 1.0, *parameters.values())], "line string, mean double, sd double, "
                                   + ", ".join(f"{name} double" for name in parameters))
-    packed = predict._packed_with_model(processed, model)
+    packed = predict.packed_with_model(processed, model)
     assert {r.h for r in packed.collect()} == {0.5}
     rows = predict.future(processed, model, horizon=7).collect()
     assert min(r.date for r in rows) == dt.date(2019, 3, 2)
