@@ -1,10 +1,10 @@
 """The batch jobs as commands that take input and output paths.
 
-    spark-submit railtally/jobs.py ingest --ridership RIDES --feed PAGES --output FOLDER
-    spark-submit railtally/jobs.py preprocess --ridership RIDES --stops STOPS --output TABLE
-    spark-submit railtally/jobs.py fit --processed TABLE --output MODEL
-    spark-submit railtally/jobs.py predict --processed TABLE --model MODEL --output TABLE
-    spark-submit railtally/jobs.py all --ridership RIDES --feed PAGES --output FOLDER
+    python -m railtally.jobs ingest --ridership RIDES --feed PAGES --output FOLDER
+    python -m railtally.jobs preprocess --ridership RIDES --stops STOPS --output TABLE
+    python -m railtally.jobs fit --processed TABLE --output MODEL
+    python -m railtally.jobs predict --processed TABLE --model MODEL --output TABLE
+    python -m railtally.jobs all --ridership RIDES --feed PAGES --output FOLDER
 
 Inputs are Parquet files or tables that an earlier job wrote. Outputs are versioned tables:
 a run replaces them whole when it succeeds, and leaves them as they were when it fails. So
