@@ -179,6 +179,18 @@ def test_benchmark_items_are_found_also_reworded(spark, texts):
     assert len(found) == len(right)
 
 
+def test_verbatim_items_of_a_large_benchmark_are_found(spark):
+    # Invented words, drawn as unevenly as those of a language.
+    rng = np.random.default_rng(11)
+    words = np.array(["".join(rng.choice(list("abcdefghij"), 5)) for _ in range(6000)])
+    odds = 1 / np.arange(10, 6010)
+    drawn = rng.choice(words, (2500, 100), p=odds / odds.sum())
+    documents = spark.createDataFrame([(k, " ".join(row)) for k, row in enumerate(drawn)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(row[30:68])) for k, row in enumerate(drawn)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination(spark, documents, benchmark).collect()}
+    assert found == {(k, k) for k in range(2500)}
+
+
 def test_main_text(spark):
     page = ('<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></ul></nav>'
             '<div class="ad">Buy</div><article><h1>A &amp; B</h1><p>One\n two<br>three<p>Four <b>&eacute;</b><ul><li>x</ul>'
