@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, found by min-max hashing.
 
-Each document is the set of its four-word shingles. Every hash function gives two
+Each document is the set of its shingles, runs of a few words. Every hash function gives two
 signature values, the smallest and the largest hashed shingle, so a signature
 costs half the hash evaluations; both are unbiased for the Jaccard similarity.
 Signatures are cut into bands, and documents that agree on a band are candidates.
@@ -10,6 +10,7 @@ Every candidate link is then confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from railtally.llm.components import components
 from railtally.llm.steps import Steps
 from railtally.llm.words import Spans, TextBlock, mix, signed, text_blocks, within
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 # 64 hash functions give 128 values: 32 bands of 4. A pair at similarity 0.8
 # misses every band with probability (1 - 0.8 ** 4) ** 32, about 5 in 10 ** 8.
@@ -62,11 +63,11 @@ def _bands(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0)
         for block in text_blocks(batch.column(1)):
-            owner, shingles = shingle_sets(block, SHINGLE_WORDS)
+            owner, shingles = shingle_sets(block, shingle_words)
             counts = np.bincount(owner, minlength=block.rows)
             begins = (np.cumsum(counts) - counts)[counts > 0]
             sums = np.zeros((2, block.rows), np.uint64)
@@ -83,10 +84,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_sum", "set_mixed_sum", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column(1)):
-            owner, shingles = shingle_sets(block, SHINGLE_WORDS)
+            owner, shingles = shingle_sets(block, shingle_words)
             ends = np.searchsorted(owner, np.arange(block.rows + 1))
             packed = [np.sort(shingles[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -148,7 +149,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(highs, pa.int64()), pa.array(lows, pa.int64())], ["high", "low"])
 
 
-def _stored_sets(docs: DataFrame, wanted: DataFrame, steps: Steps) -> DataFrame:
+def _stored_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int, steps: Steps) -> DataFrame:
     """Shingle sets of the wanted documents.
 
     A bitmap of hashed ids, 2 MB of bits whatever the input, is broadcast first and keeps
@@ -163,7 +164,8 @@ def _stored_sets(docs: DataFrame, wanted: DataFrame, steps: Steps) -> DataFrame:
     likely = (docs.join(F.broadcast(bitmap), slot("div 64") == F.col("word"))
               .where(F.expr(f"getbit(bits, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64 as int)) = 1"))
               .select("doc_id", "text"))
-    return steps.store(likely.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles binary"))
+    return steps.store(likely.join(wanted, "doc_id", "left_semi").mapInArrow(
+        partial(_sets, shingle_words=shingle_words), "doc_id bigint, shingles binary"))
 
 
 def _links_across(sets: DataFrame, candidates: DataFrame, steps: Steps) -> DataFrame:
@@ -198,10 +200,10 @@ def _pair(one, other) -> list:
     return [F.greatest(one, other).alias("high"), F.least(one, other).alias("low")]
 
 
-def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Each document's group: doc_id, n_shingles, component_id, kept.
 
-    Documents are linked when their sets of distinct four-word shingles have a
+    Documents are linked when their sets of distinct shingles of ``shingle_words`` words have a
     Jaccard similarity of 0.8 or more; ``component_id`` is the smallest doc_id
     that links lead to, and that document alone is ``kept``. A text with fewer
     words is one shingle; a null text or one without words is in no group but
@@ -215,7 +217,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     steps = Steps(spark, "near-duplicates")
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketches = steps.store(docs.mapInArrow(
-        _sketch, "doc_id bigint, n_shingles bigint, set_sum bigint, set_mixed_sum bigint, bands array<bigint>"))
+        partial(_sketch, shingle_words=shingle_words), "doc_id bigint, n_shingles bigint, set_sum bigint, set_mixed_sum bigint, bands array<bigint>"))
     one_set = ["set_sum", "set_mixed_sum", "n_shingles"]
     classes = steps.store(sketches.where("n_shingles > 0").groupBy(*one_set).agg(F.min("doc_id").alias("class_id")))
     buckets = (sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
@@ -228,7 +230,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     with_ends = buckets.select("doc_id", F.explode(F.array("least", "most")).alias("end")).where("doc_id != end")
     pairs = steps.store(with_ends.select(*_pair("doc_id", "end")).distinct())
     # Every document of a shared bucket is in a pair, so these sets serve both passes.
-    sets = _stored_sets(docs, pairs.select(F.explode(F.array("high", "low")).alias("doc_id")), steps)
+    sets = _stored_sets(docs, pairs.select(F.explode(F.array("high", "low")).alias("doc_id")), shingle_words, steps)
     links = _links(sets, pairs, steps)
     groups = components(links, steps)
 
@@ -248,5 +250,5 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate groups of the stored documents."""
-    return near_duplicates(spark, spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Near-duplicate groups of the stored documents, by four-word shingles."""
+    return near_duplicates(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), shingle_words=4)

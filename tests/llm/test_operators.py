@@ -61,18 +61,19 @@ def _by_id(frame):
     return {row[0]: row for row in frame.collect()}
 
 
-def test_near_duplicates_equal_brute_force(spark, documents, texts):
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates_equal_brute_force(spark, documents, texts, size):
     sets = {}
     for k, text in texts.items():
         words = WORD.findall((text or "").lower())
-        sets[k] = {tuple(words[i:i + 4]) for i in range(max(len(words) - 3, 1))} if words else set()
+        sets[k] = {tuple(words[i:i + size]) for i in range(max(len(words) - size + 1, 1))} if words else set()
     group = {k: k for k in texts}
     for a in texts:
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    got = _by_id(near_duplicates(spark, documents))
+    got = _by_id(near_duplicates(spark, documents, size))
     assert {k: (r.n_shingles, r.component_id, r.kept) for k, r in got.items()} == {
         k: (len(sets[k]), group[k], group[k] == k) for k in texts}
 

@@ -5,6 +5,14 @@ import os
 import corpus_pipeline as pipeline
 
 
+def test_documents_below_the_limit_by_five_word_runs_stay(spark, sf0001):
+    # Invented words; four scattered edits leave a similarity of 0.81 by runs of four words and 0.76 by runs of five.
+    words = [f"w{k}" for k in range(154)]
+    edited = [f"x{k}" if k in (30, 60, 90, 120) else word for k, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id bigint, text string")
+    assert pipeline.drop_near_duplicates(spark, docs, sf0001).count() == 2
+
+
 def test_stages_drop_what_they_judge(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     columns, before = docs.columns, docs.count()
