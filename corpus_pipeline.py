@@ -32,10 +32,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that repeat an earlier one.
 
-    Texts without a repeat stay as they are; the others keep their remaining words, with
-    n_chars brought up to date. Documents of which nothing is left go.
+    Texts without a repeat stay as they are; the others lose the repeated words alone and
+    keep their lines and indentation, with n_chars brought up to date. Documents of which nothing is left go.
     """
-    cut = without_repeats(spark, docs).where("n_removed > 0").select("doc_id", "kept_text").alias("cut")
+    cut = without_repeats(spark, docs, joined=False).where("n_removed > 0").select("doc_id", "kept_text").alias("cut")
     rest = F.col("cut.kept_text")
     columns = {name: F.col(f"docs.`{name}`") for name in docs.columns}
     columns["text"] = F.coalesce(rest, columns["text"])

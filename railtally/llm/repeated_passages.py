@@ -11,13 +11,14 @@ also start in an earlier document join up to the maximal repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from railtally.llm.steps import Steps
-from railtally.llm.words import Spans, TextBlock, signed, text_blocks
+from railtally.llm.words import IS_SPACE, Spans, TextBlock, signed, text_blocks
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 4
@@ -84,12 +85,38 @@ def repeated_windows(spark: SparkSession, documents: DataFrame, steps: Steps) ->
                        .groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut_spans(text: bytes, spans: list[dict[str, int]]) -> bytes:
+    """The text without these word spans, all else as it is.
+
+    Of the white space on both sides of a span one side stays: the one with more line
+    breaks, or the outer one at either end of the text. Without words, nothing stays.
+    """
+    data = np.frombuffer(text, np.uint8)
+    words = TextBlock(0, data, np.array([0, len(data)]), IS_SPACE)
+    n_words, parts, at = len(words.starts), [], 0
+    for span in spans:
+        first, last = span["start"], span["end"]
+        before = int(words.ends[first - 1]) if first else 0
+        begin, end = int(words.starts[first]), int(words.ends[last - 1])
+        after = int(words.starts[last]) if last < n_words else len(text)
+        if first == 0 and last == n_words:
+            return b""
+        if first and (last == n_words or text.count(b"\n", end, after) > text.count(b"\n", before, begin)):
+            parts.append(text[at:before])
+            at = end
+        else:
+            parts.append(text[at:begin])
+            at = after
+    return b"".join([*parts, text[at:]])
+
+
+def _cut(batches: Iterator[pa.RecordBatch], joined: bool) -> Iterator[pa.RecordBatch]:
     """Texts without the words that repeated windows cover."""
     for batch in batches:
         rows = []
         for text, starts in zip(batch.column(1), batch.column(2)):
-            words = (text.as_py() or "").encode().split()
+            whole = (text.as_py() or "").encode()
+            words = whole.split()
             n_words, spans = len(words), []
             if starts.is_valid:
                 covered = np.zeros(n_words + 1, np.int64)
@@ -100,7 +127,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]])))
                 spans = [{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])]
                 words = [words[k] for k in np.flatnonzero(~repeated)]
-            rows.append((n_words, n_words - len(words), spans, b" ".join(words).decode()))
+            kept = b" ".join(words) if joined else cut_spans(whole, spans) if spans else whole
+            rows.append((n_words, n_words - len(words), spans, kept.decode()))
         columns = list(zip(*rows)) if rows else [[], [], [], []]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
@@ -108,12 +136,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(columns[3], pa.string())], ["doc_id", "n_words", "n_removed", "repeats", "kept_text"])
 
 
-def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def without_repeats(spark: SparkSession, documents: DataFrame, joined: bool = True) -> DataFrame:
     """Each document without the passages of thirteen words or more that repeat an earlier one.
 
     Returns doc_id, n_words, n_removed, ``repeats`` (maximal repeated spans, as
     word positions, ends excluded) and ``kept_text``, the other words joined by
-    one space. Earlier means a smaller doc_id; windows are judged on the texts as
+    one space or, if not ``joined``, with the white space they have in the text. Earlier means a smaller doc_id; windows are judged on the texts as
     given, not on what is left of them. A null or empty text has no words. Other
     columns are ignored.
     """
@@ -121,7 +149,7 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     starts = repeated_windows(spark, docs, steps)
     return docs.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
-        _cut, "doc_id bigint, n_words bigint, n_removed bigint, "
+        partial(_cut, joined=joined), "doc_id bigint, n_words bigint, n_removed bigint, "
               "repeats array<struct<start: int, end: int>>, kept_text string")
 
 

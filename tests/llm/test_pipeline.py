@@ -13,6 +13,15 @@ def test_documents_below_the_limit_by_five_word_runs_stay(spark, sf0001):
     assert pipeline.drop_near_duplicates(spark, docs, sf0001).count() == 2
 
 
+def test_cut_texts_keep_their_lines(spark, sf0001):
+    passage = " ".join(f"w{k}" for k in range(13))
+    texts = {1: passage, 2: f"Title\n\n  - one\n  - two {passage}\n\n\tcode  here\n", 3: f"{passage}\n\nEnd\n", 4: f"  A\n\n  {passage} b\n{passage}\n",
+             5: f" {passage}\n", 6: "a  b\n"}
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in texts.items()], "doc_id bigint, text string, n_chars int")
+    kept = {1: passage, 2: "Title\n\n  - one\n  - two\n\n\tcode  here\n", 3: "End\n", 4: "  A\n\n  b\n", 6: "a  b\n"}
+    assert {tuple(r) for r in pipeline.cut_repeats(spark, docs, sf0001).collect()} == {(k, t, len(t)) for k, t in kept.items()}
+
+
 def test_stages_drop_what_they_judge(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     columns, before = docs.columns, docs.count()
