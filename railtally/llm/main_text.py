@@ -3,7 +3,8 @@
 Markup is stripped into lines, one for each block element. The text lengths of
 neighbouring lines are summed over a sliding window; the article lies between the
 point where the sums surge and the one where they dive. Lines of menus, forms,
-adverts and the like count as empty, so they end an article or drop out of it.
+adverts and the like drop out without ending it. Where the page marks articles, all
+lines outside them count as empty.
 """
 
 from __future__ import annotations
@@ -91,6 +92,8 @@ def main_text(page: str) -> str:
     """The article of one page, its blocks joined by line breaks; empty if there is none."""
     blocks = lines(page)
     marked = any(usable and inside for _, usable, inside in blocks)
+    # Boxes within the article are no gap in it.
+    blocks = [block for block in blocks if block[1] or marked and not block[2]]
     sizes = [len(text) if usable and (inside or not marked) else 0 for text, usable, inside in blocks]
     best, start, total = (0, 0, 0), 0, 0
     for k in range(len(sizes) + 1):

@@ -203,6 +203,15 @@ def test_main_text(spark):
     assert sorted(r.n_chars for r in extract(spark, pages).collect()) == [0, 0, 0, 33]
 
 
+def test_boxes_do_not_end_an_article():
+    before, after = "<p>The first part of the article.</p>" * 2, "<p>The second part, somewhat longer.</p>" * 3
+    for box in ("<ul class='related'><li>One</li><li>Two</li><li>Three</li><li>Four</li></ul>", "<nav><p>1</p><p>2</p><p>3</p></nav>",
+                "<form><div>Name</div><div>Mail</div><div>Send</div></form>"):
+        for tag in ("article", "div"):
+            text = main_text(f"<{tag}>{before}{box}{after}</{tag}>")
+            assert text.split("\n") == ["The first part of the article."] * 2 + ["The second part, somewhat longer."] * 3
+
+
 def test_urls(spark):
     cases = {None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"), "http://A.example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
              "http://foo.net": ("foo.net", "", None, "allow"), "http://foo.net/": ("foo.net", "/", "net/", "block"),
