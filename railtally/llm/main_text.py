@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,32 +31,82 @@ _TOKEN = re.compile(
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements, and words in class, id or role, that mark what is not part of an article.
+# Elements, and names in class, id or role, that mark what is not part of an article.
 _ASIDE = frozenset("nav header footer aside form dialog menu".split())
-_ASIDE_WORDS = frozenset(
+_ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header "
     "menu nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split())
+    "sponsored subscribe toolbar widget ad-banner ad-container ads-container comment-form comment-list comments-area "
+    "cookie-banner cookie-notice main-menu main-nav nav-menu page-footer related-posts share-buttons site-footer site-header "
+    "site-nav social-links social-share widget-area".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ARTICLE = ("article", "main")
+
+# Open elements that a start tag ends, as their end tags are optional, and elements that it does not look beyond.
+_CELLS = frozenset("table td th caption".split())
+_ENDS = {
+    "li": (("li",), frozenset("ul ol menu".split())), "dt": (("dt", "dd"), frozenset(["dl"])), "dd": (("dt", "dd"), frozenset(["dl"])),
+    "tr": (("tr",), frozenset(["table"])), "td": (("td", "th"), frozenset(["table"])), "th": (("td", "th"), frozenset(["table"])),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), frozenset(["table"])))}
+_ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre search section summary table ul".split())
 
 
 def _set_aside(tag: str, attributes: str) -> bool:
     if tag in _ASIDE:
         return True
-    if tag in ("html", "body", "article", "main") or not attributes:
+    if tag in _ARTICLE or not attributes:
         return False
-    return any(not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", "".join(m).lower())) for m in _NAMES.findall(attributes))
+    return any(not _ASIDE_NAMES.isdisjoint("".join(m).lower().split()) for m in _NAMES.findall(attributes))
+
+
+class _Open:
+    """The elements that are open at one place of a page."""
+
+    def __init__(self):
+        self.elements: list[tuple[str, int]] = []  # tag, and the number of the box that it begins or 0
+        self.counts: Counter[str] = Counter()
+        self.boxes: tuple[int, ...] = ()
+        self.articles = 0
+
+    def begin(self, tag: str, box: int) -> None:
+        self.elements.append((tag, box))
+        self.counts[tag] += 1
+        self.articles += tag in _ARTICLE
+        if box:
+            self.boxes += (box,)
+
+    def end(self, tags: tuple[str, ...], within: frozenset[str] = frozenset()) -> None:
+        """End the innermost element of these tags with all it holds, unless an article or one of ``within`` is between."""
+        if not any(self.counts[tag] for tag in tags):
+            return
+        at = len(self.elements) - 1
+        while at >= 0 and (tag := self.elements[at][0]) not in tags:
+            if tag in within or tag in _ARTICLE and tags[0] not in _ARTICLE:
+                return
+            at -= 1
+        for tag, box in self.elements[at:]:
+            self.counts[tag] -= 1
+            self.articles -= tag in _ARTICLE
+            if box:
+                self.boxes = self.boxes[:-1]
+        del self.elements[at:]
 
 
 def lines(page: str) -> list[tuple[str, bool, bool]]:
-    """The page's blocks in order: text, whether it can be part of an article, whether an article element holds it."""
-    found: list[tuple[str, bool, bool]] = []
+    """The page's blocks in order: text, whether it can be part of an article, whether an article element holds it.
+
+    A box that holds the page's article is not set aside. Boxes inside an article are,
+    though they may hold articles of their own, as comments do.
+    """
+    found: list[tuple[str, tuple[int, ...], bool]] = []
     parts: list[str] = []
-    aside, depth, article, at = "", 0, 0, 0
+    opened, boxes, around, at = _Open(), 0, set(), 0
 
     def end_line() -> None:
         if text := " ".join("".join(parts).split()):
-            found.append((text, not aside, article > 0))
+            found.append((text, opened.boxes, opened.articles > 0))
         parts.clear()
 
     for token in _TOKEN.finditer(page):
@@ -65,27 +116,35 @@ def lines(page: str) -> list[tuple[str, bool, bool]]:
         tag = (token[3] or "").lower()
         if tag == "br":
             parts.append(" ")
-        if not tag or tag in _VOID and tag != "hr":
+        if not tag or tag in _VOID and tag != "hr" or tag in ("html", "head", "body"):
             continue
-        closing = bool(token[2])
-        if aside:
-            if tag not in _INLINE:
-                end_line()
-            if tag == aside:
-                depth += -1 if closing else 1
-                if not depth:
-                    end_line()
-                    aside = ""
-        elif not closing and _set_aside(tag, token[4]):
+        closing, inline = bool(token[2]), tag in _INLINE
+        aside = not closing and _set_aside(tag, token[4])
+        if not inline or aside or closing and opened.counts[tag]:
             end_line()
-            aside, depth = tag, 1
-        elif tag not in _INLINE:
-            end_line()
-            if tag in ("article", "main"):
-                article = max(article + (-1 if closing else 1), 0)
+        if closing:
+            opened.end((tag,))
+            continue
+        if tag in _ENDS_PARAGRAPH:
+            opened.end(("p",), _CELLS)
+        if tag in _ENDS:
+            opened.end(*_ENDS[tag])
+        if tag in _ARTICLE and not opened.articles:
+            around.update(opened.boxes)
+        # Inline elements matter only as boxes, and inside these to find their ends.
+        if tag != "hr" and (not inline or aside or opened.elements and opened.elements[-1][0] in _INLINE):
+            boxes += aside
+            opened.begin(tag, boxes if aside else 0)
     parts.append(html.unescape(page[at:]))
     end_line()
-    return found
+    # Articles outside all boxes are the page's own; else those of the box that holds most of their text.
+    shares: Counter[tuple[int, ...]] = Counter()
+    for text, inside_of, inside in found:
+        if inside and around.issuperset(inside_of):
+            shares[inside_of] += len(text)
+    own = () if () in shares else max(shares, key=shares.get, default=())
+    return [(text, around.issuperset(inside_of), inside and (inside_of == own or not around.issuperset(inside_of)))
+            for text, inside_of, inside in found]
 
 
 def main_text(page: str) -> str:
@@ -116,7 +175,7 @@ def extract(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and
     blocks are joined in page order by one line break. A null page or one without an
-    article has an empty text. Unclosed elements end with the page. Other columns are ignored.
+    article has an empty text. Unclosed elements end where HTML ends them. Other columns are ignored.
     """
     ship_package(spark)
 

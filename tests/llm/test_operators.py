@@ -212,6 +212,17 @@ def test_boxes_do_not_end_an_article():
             assert text.split("\n") == ["The first part of the article."] * 2 + ["The second part, somewhat longer."] * 3
 
 
+def test_only_real_boxes_are_set_aside():
+    text = "A paragraph that belongs to the article."
+    for page in (f'<div class="content has-sidebar"><p>{text}</div>', f'<div class="sidebar"><article><p>{text}</article></div>',
+                 f'<form id="page"><nav><p>Menu</nav><main><p>{text}</main></form>', f'<p class="notice">Old browser!<p>{text}',
+                 f'<ul><li class="share">Send<li>{text}</ul>', f'<article><p class="ad">Buy<p>{text}</article>',
+                 f'<article><p>{text}</p><div class="comments"><article>Nice!</article></div></article>',
+                 f'<article>{text}</article><div class="comments"><article>{"Nice! " * 20}</article></div>',
+                 f'<p>{text}</p><div><span class="ad"><span>Buy</span> <p>now</span></div>'):
+        assert main_text(page) == text, page
+
+
 def test_urls(spark):
     cases = {None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"), "http://A.example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
              "http://foo.net": ("foo.net", "", None, "allow"), "http://foo.net/": ("foo.net", "/", "net/", "block"),
