@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from railtally.session import ship_package
 
 WINDOW_LINES = 3
-# Without an article element, edge lines this short beside an empty line are left out.
+# Without an article element, edge lines shorter than this are left out if they are mostly links.
 SHORT_LINE = 25
 
 # Elements whose content is never text of the page.
@@ -41,6 +41,7 @@ _ASIDE_NAMES = frozenset(
     "site-nav social-links social-share widget-area".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _ARTICLE = ("article", "main")
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 
 # Open elements that a start tag ends, as their end tags are optional, and elements that it does not look beyond.
 _CELLS = frozenset("table td th caption".split())
@@ -94,24 +95,31 @@ class _Open:
         del self.elements[at:]
 
 
-def lines(page: str) -> list[tuple[str, bool, bool]]:
-    """The page's blocks in order: text, whether it can be part of an article, whether an article element holds it.
+def lines(page: str) -> list[tuple[str, bool, bool, bool]]:
+    """The page's blocks in order: text, whether it can be part of an article, whether an article element holds it,
+    and whether it looks like an entry of a menu: short, mostly links, and no heading or paragraph.
 
     A box that holds the page's article is not set aside. Boxes inside an article are,
     though they may hold articles of their own, as comments do.
     """
-    found: list[tuple[str, tuple[int, ...], bool]] = []
+    found: list[tuple[str, tuple[int, ...], bool, bool]] = []
     parts: list[str] = []
-    opened, boxes, around, at = _Open(), 0, set(), 0
+    links: list[str] = []
+    opened, boxes, around, at, link = _Open(), 0, set(), 0, False
 
     def end_line() -> None:
         if text := " ".join("".join(parts).split()):
-            found.append((text, opened.boxes, opened.articles > 0))
+            entry = (len(text) < SHORT_LINE and 2 * len(" ".join("".join(links).split())) > len(text)
+                     and not any(opened.counts[tag] for tag in _PROSE))
+            found.append((text, opened.boxes, opened.articles > 0, entry))
         parts.clear()
+        links.clear()
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             parts.append(html.unescape(page[at:token.start()]))
+            if link:
+                links.append(parts[-1])
         at = token.end()
         tag = (token[3] or "").lower()
         if tag == "br":
@@ -119,6 +127,8 @@ def lines(page: str) -> list[tuple[str, bool, bool]]:
         if not tag or tag in _VOID and tag != "hr" or tag in ("html", "head", "body"):
             continue
         closing, inline = bool(token[2]), tag in _INLINE
+        if tag == "a":
+            link = not closing and (not token[4].strip() or "href" in token[4].lower())
         aside = not closing and _set_aside(tag, token[4])
         if not inline or aside or closing and opened.counts[tag]:
             end_line()
@@ -139,21 +149,21 @@ def lines(page: str) -> list[tuple[str, bool, bool]]:
     end_line()
     # Articles outside all boxes are the page's own; else those of the box that holds most of their text.
     shares: Counter[tuple[int, ...]] = Counter()
-    for text, inside_of, inside in found:
+    for text, inside_of, inside, _ in found:
         if inside and around.issuperset(inside_of):
             shares[inside_of] += len(text)
     own = () if () in shares else max(shares, key=shares.get, default=())
-    return [(text, around.issuperset(inside_of), inside and (inside_of == own or not around.issuperset(inside_of)))
-            for text, inside_of, inside in found]
+    return [(text, around.issuperset(inside_of), inside and (inside_of == own or not around.issuperset(inside_of)), entry)
+            for text, inside_of, inside, entry in found]
 
 
 def main_text(page: str) -> str:
     """The article of one page, its blocks joined by line breaks; empty if there is none."""
     blocks = lines(page)
-    marked = any(usable and inside for _, usable, inside in blocks)
+    marked = any(usable and inside for _, usable, inside, _ in blocks)
     # Boxes within the article are no gap in it.
     blocks = [block for block in blocks if block[1] or marked and not block[2]]
-    sizes = [len(text) if usable and (inside or not marked) else 0 for text, usable, inside in blocks]
+    sizes = [len(text) if usable and (inside or not marked) else 0 for text, usable, inside, _ in blocks]
     best, start, total = (0, 0, 0), 0, 0
     for k in range(len(sizes) + 1):
         # The sums dive where a whole window is empty; the next text after it is a new surge.
@@ -162,11 +172,8 @@ def main_text(page: str) -> str:
         else:
             total += sizes[k]
     kept = [k for k in range(-best[1], best[2]) if sizes[k]]
-    if not marked and kept and max(sizes[k] for k in kept) > SHORT_LINE:
-        while sizes[kept[0]] < SHORT_LINE and (kept[0] == 0 or not sizes[kept[0] - 1]):
-            del kept[0]
-        while sizes[kept[-1]] < SHORT_LINE and (kept[-1] + 1 == len(sizes) or not sizes[kept[-1] + 1]):
-            del kept[-1]
+    if not marked and (text := [n for n, k in enumerate(kept) if not blocks[k][3]]):
+        kept = kept[text[0]:text[-1] + 1]
     return "\n".join(blocks[k][0] for k in kept)
 
 

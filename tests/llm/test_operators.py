@@ -223,6 +223,13 @@ def test_only_real_boxes_are_set_aside():
         assert main_text(page) == text, page
 
 
+def test_short_headlines_and_closing_lines_stay():
+    text = "A paragraph that belongs to the article."
+    menu = "<div><a href='/'>Home</a></div><div><a href='/log'>Log in</a></div>"
+    for first, last in (("<h1>News</h1>", "<p>The end.</p>"), ("<h2><a href='/1'>News</a></h2>", "<div>The end.</div>")):
+        assert main_text(f"{menu}{first}<p>{text}</p>{last}{menu}") == f"News\n{text}\nThe end."
+
+
 def test_urls(spark):
     cases = {None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"), "http://A.example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
              "http://foo.net": ("foo.net", "", None, "allow"), "http://foo.net/": ("foo.net", "/", "net/", "block"),
