@@ -1,40 +1,95 @@
 """Reply-ordered conversations from messages that quote each other.
 
-Quoted lines are read with their nesting level and hashed in a normal form. Joined to
-the messages that first wrote these lines, they show which message each one answers.
+Neighbouring quoted lines of one nesting level are read as one passage, and its lines,
+sentences and some short word runs are hashed. Joined to the messages that first wrote
+them, they show which message each one answers.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from railtally.llm.steps import Steps
+from railtally.llm.words import Spans, TextBlock, signed, text_blocks
+
+# Shorter sentences within a quoted line show nothing; a whole line may be shorter.
+SENTENCE_WORDS = 3
+# Of each four neighbouring runs of six words one is compared, so nine equal words in a row are enough.
+RUN_WORDS = 6
+NEAR_RUNS = 4
 
 _MARKS = r"^\s*(?:>\s?)+"
+_MARK = re.compile(_MARKS)
 # "On Monday, Kim wrote:" and its like, right above a quote.
 _INTRODUCTION = r"(?i)^.{0,200}\b(?:wrote|writes|said|écrit|schrieb|escribió)\s*:\s*$"
 
 
-def _lines(messages: DataFrame) -> DataFrame:
-    """Each line with its quote level (0: the writer's own), its text, and the hash of its normal form."""
-    lines = messages.select("conv_id", "turn", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line", "raw"))
-    marks = F.regexp_extract("raw", _MARKS, 0)
-    body = F.expr("substring(raw, char_length(marks) + 1)")
-    normal = F.trim(F.regexp_replace(F.lower("body"), r"\s+", " "))
-    return (lines.withColumn("marks", marks).withColumn("body", body)
-            .select("conv_id", "turn", "line", F.regexp_count("marks", F.lit(">")).alias("level"), "body",
-                    F.when(normal != "", F.xxhash64(normal, F.char_length(normal))).alias("passage")))
+def _passages(text: str) -> Iterator[tuple[bool, str]]:
+    """Neighbouring lines of one quote level: whether they are the writer's own, and their text without marks.
+
+    Of the quotes, only those of the lowest level that the message has.
+    """
+    marked = [(mark[0].count(">"), line[mark.end():]) if (mark := _MARK.match(line)) else (0, line) for line in text.split("\n")]
+    lowest = min((level for level, _ in marked if level), default=0)
+    for level, lines in groupby(marked, key=lambda line: line[0]):
+        if level in (0, lowest):
+            yield not level, "\n".join(line for _, line in lines).lower()
+
+
+def _pieces(block: TextBlock, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Passage and hash of each line, sentence and chosen word run of the passages."""
+    words = Spans(block.word_hashes())
+    owner = np.repeat(np.arange(block.rows), block.n_words)
+    ends = np.append(owner[1:] != owner[:-1], True)[:len(owner)]
+    breaks = np.cumsum(block.data == ord("\n"))[block.starts]
+    line = ends | np.append(breaks[1:] != breaks[:-1], True)[:len(owner)]
+    sentence = ends | np.isin(block.data[block.ends - 1], list(b".?!"))
+    owners, hashes = [], []
+    for cuts, least in ((line, 1), (sentence, SENTENCE_WORDS), (line | sentence, SENTENCE_WORDS)):
+        stops = np.flatnonzero(cuts) + 1
+        begins = np.append(0, stops[:-1])[:len(stops)]
+        kept = own[owner[begins]] | (stops - begins >= least)
+        owners.append(owner[begins[kept]])
+        hashes.append(words.hash(begins[kept], stops[kept]))
+    # Of neighbouring runs the one of smallest hash, so that equal stretches choose equal runs.
+    _, first = block.windows(RUN_WORDS + NEAR_RUNS - 1)
+    near = first[:, None] + np.arange(NEAR_RUNS)
+    chosen = np.unique(near[np.arange(len(near)), words.hash(near, near + RUN_WORDS).argmin(1)])
+    return np.concatenate([*owners, owner[chosen]]), np.concatenate([*hashes, words.hash(chosen, chosen + RUN_WORDS)])
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [(row, own, text) for row, message in enumerate(batch.column(2)) for own, text in _passages(message.as_py() or "")]
+        rows, own = (np.array([x[k] for x in found], kind) for k, kind in ((0, np.int64), (1, bool)))
+        for block in text_blocks(pa.array([text for *_, text in found], pa.string())):
+            here = slice(block.first_row, block.first_row + block.rows)
+            owner, hashes = _pieces(block, own[here])
+            at = pa.array(rows[here][owner])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(own[here][owner]), signed(hashes)],
+                ["conv_id", "turn", "own", "passage"])
 
 
 def answered(messages: DataFrame) -> DataFrame:
     """(conv_id, turn, parent): the message each quoting message answers.
 
-    That is the earlier message which first wrote most of the lines quoted at the lowest
-    level, the later one on a tie. Deeper levels quote what that message quoted.
+    That is the earlier message which first wrote most of what is quoted at the lowest
+    level there, the later one on a tie. Deeper levels quote what that message quoted.
+    Quotes are known by whole lines and sentences, however the lines are wrapped, and by
+    any nine words in a row.
     """
-    lines = _lines(messages).where("passage is not null")
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("parent"))
-    quoted = lines.where("level = 1").groupBy("conv_id", "turn", "passage").agg(F.count("*").alias("n"))
+    messages = messages.select("conv_id", "turn", "text")
+    conv, turn = (messages.schema[name].dataType.simpleString() for name in ("conv_id", "turn"))
+    pieces = messages.mapInArrow(_read, f"conv_id {conv}, turn {turn}, own boolean, passage bigint")
+    written = pieces.where("own").groupBy("conv_id", "passage").agg(F.min("turn").alias("parent"))
+    quoted = pieces.where("not own").groupBy("conv_id", "turn", "passage").agg(F.count("*").alias("n"))
     return (quoted.join(written, ["conv_id", "passage"]).where("parent < turn")
             .groupBy("conv_id", "turn", "parent").agg(F.sum("n").alias("n"))
             .groupBy("conv_id", "turn").agg(F.max_by("parent", F.struct("n", "parent")).alias("parent")))

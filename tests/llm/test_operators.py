@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -250,6 +251,17 @@ def test_reply_order(spark):
         (1, 3, "a", 1, 0, 2, "Good"), (1, 4, "a", None, 4, 0, ""), (2, 0, "a", None, 0, 0, "hello")]
 
 
+def test_wrapped_partial_and_deep_quotes(spark):
+    # Invented mails.
+    long = "We could meet on Monday at the station near the old bridge. Bring your maps. Then we walk along the river until it gets dark"
+    wrapped = textwrap.wrap(long, 40)
+    rows = [(1, 0, "a", "Hello all"), (1, 1, "b", long), (1, 2, "c", "B wrote:\n> " + "\n> ".join(wrapped) + "\n\nYes"),
+            (1, 3, "d", "> Bring your maps.\nWhich?"), (1, 4, "e", f"> > {wrapped[0]}\n> > {wrapped[1]}\nFine"),
+            (1, 5, "f", "> and then we walk along\n> the river until it gets late\nGood"), (1, 6, "g", "> Something lost. Maps.\nNo")]
+    got = reply_order(spark, spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    assert {r.turn: r.parent for r in got.collect()} == {0: None, 1: None, 2: 1, 3: 1, 4: 1, 5: 1, 6: None}
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
