@@ -41,8 +41,8 @@ SITE_RULES = (site_rule("net/", "block"), site_rule("example.net/en/", "allow"),
               site_rule("example.com/de/", "block"), site_rule("org/fr/", "allow"))
 # Host labels of betting, adult, pharmacy, tracking and link-farm sites.
 UNWANTED_HOSTS = tuple(map(unwanted, (
-    "casino", "casino-win", "free-bets", "bets", "poker", "adult", "adult-x", "porn", "xxx", "cheap-pills", "pills", "viagra",
-    "ads-track", "adserver", "doubleclick", "spam-farm", "link-farm", "warez")))
+    "casino", "casinos", "bets", "betting", "gambling", "poker", "adult", "porn", "xxx", "pills", "viagra",
+    "ads", "adserver", "tracker", "tracking", "doubleclick", "spam", "link-farm", "warez")))
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 

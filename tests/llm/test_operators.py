@@ -236,7 +236,9 @@ def test_urls(spark):
              "http://foo.net": ("foo.net", "", None, "allow"), "http://foo.net/": ("foo.net", "/", "net/", "block"),
              "http://x.org/fr/": ("x.org", "/fr/", "org/fr/", "allow"), "http://badexample.com/de/": ("badexample.com", "/de/", None, "allow"),
              "http://example.com/de/1": ("example.com", "/de/1", "example.com/de/", "block"),
-             "https://www.casino-win.test/": ("www.casino-win.test", "/", None, "block")}
+             "https://www.casino-win.test/": ("www.casino-win.test", "/", None, "block"),
+             "https://ads.shop.test": ("ads.shop.test", "", None, "block"), "http://top-betting.test": ("top-betting.test", "", None, "block"),
+             "http://downloads.test": ("downloads.test", "", None, "allow")}
     pages = spark.createDataFrame([(k, u) for k, u in enumerate(cases)], "page_id bigint, url string")
     assert [tuple(r)[1:] for r in judge_urls(pages).orderBy("page_id").collect()] == list(cases.values())
 
