@@ -2,11 +2,11 @@
 
 A text's tokens are those of its pre-tokens, and a corpus repeats the same pre-tokens
 over and over. So the texts are cut into pre-tokens once, each distinct one of the whole
-corpus is encoded once, and a join brings its ids back to every place it stood in.
+corpus is encoded once, and its ids are joined back to every place it stood in.
 
-What is shuffled is one short row for each distinct pre-token of a few megabytes of text.
-The places travel as arrays of numbers, not as one row each, so a word that makes up a
-tenth of the corpus adds one row for each such block of text.
+What is shuffled is one short row for each distinct pre-token of a block of text, some
+megabytes long. The places travel as one compressed array for each block, not as a row
+each, so a word that makes up a tenth of the corpus adds one row for each block.
 """
 
 from __future__ import annotations
@@ -34,9 +34,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _BREAK = regex.compile(r"(?<=\S)(?=\s)")
 STRETCH = 1 << 20
 
+BLOCK_BYTES = 32 << 20
 BLOCKS = "block bigint, doc_ids array<bigint>, sizes array<int>, words array<string>, places binary"
-# Sorts a block's texts behind its encoded pre-tokens.
-_TEXTS = (1 << 31) - 1
+# Encoded pre-tokens of one block: their numbers in it, how many ids each has, and the ids.
+ENCODED = "block bigint, numbers binary, counts binary, ids binary"
+# Encoded pre-tokens that a task gathers before it writes them out by block.
+GATHERED = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,52 +58,73 @@ def pre_tokens(text: str, split: regex.Pattern) -> Iterator[list[str]]:
         start = end
 
 
-def _place_type(distinct: int) -> type:
-    return np.uint16 if distinct <= 1 << 16 else np.uint32
+def pack_places(places: np.ndarray) -> bytes:
+    """Numbers below 2**32, mostly small, in little more room than their entropy."""
+    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_places(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=4 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4").ravel()
 
 
 def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts: their distinct pre-tokens, and for each place the number of the one there."""
+    """Blocks of texts: their distinct pre-tokens, most frequent first, and the number of the one at each place."""
     split, block_id = regex.compile(PATTERN), TaskContext.get().partitionId() << 32
     for batch in batches:
-        for block in text_blocks(batch.column(1)):
-            data, ends = block.data.tobytes(), block.offsets.tolist()
+        for block in text_blocks(batch.column(1), block_bytes=BLOCK_BYTES):
+            data, ends = memoryview(block.data), block.offsets.tolist()
             numbers, places, sizes = {}, array("I"), []
             for start, end in zip(ends, ends[1:]):
                 before = len(places)
-                for words in pre_tokens(data[start:end].decode(), split):
+                for words in pre_tokens(str(data[start:end], "utf-8"), split):
                     places.extend([numbers.setdefault(word, len(numbers)) for word in words])
                 sizes.append(len(places) - before)
-            packed = np.frombuffer(places, np.uint32).astype(_place_type(len(numbers))).tobytes()
+            found = np.frombuffer(places, np.uint32)
+            order = np.argsort(-np.bincount(found, minlength=len(numbers)), kind="stable")
+            rank = np.empty(len(numbers), np.uint32)
+            rank[order] = np.arange(len(numbers))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block_id]), pa.array([batch.column(0).slice(block.first_row, block.rows).to_pylist()], pa.list_(pa.int64())),
-                 pa.array([sizes], pa.list_(pa.int32())), pa.array([list(numbers)], pa.list_(pa.string())), pa.array([packed])],
+                 pa.array([sizes], pa.list_(pa.int32())), pa.array([pa.array(list(numbers), pa.string()).take(pa.array(order))], pa.list_(pa.string())),
+                 pa.array([pack_places(rank[found])])],
                 ["block", "doc_ids", "sizes", "words", "places"])
             block_id += 1
 
 
+def _gathered(blocks: list[int], numbers: list[int], ids: list[list[int]]) -> pa.RecordBatch:
+    """Encoded pre-tokens as one row for each block they belong to."""
+    blocks, numbers, counts = np.array(blocks, np.int64), np.array(numbers, "<u4"), np.array([len(row) for row in ids], "<u4")
+    order = np.argsort(blocks, kind="stable")
+    tokens = [ids[k] for k in order]
+    begins = np.flatnonzero(np.diff(blocks[order], prepend=-1)).tolist()
+    rows = [(int(blocks[order[a]]), numbers[order[a:b]].tobytes(), counts[order[a:b]].tobytes(),
+             np.array([i for row in tokens[a:b] for i in row], "<u4").tobytes()) for a, b in zip(begins, [*begins[1:], len(order)])]
+    columns = zip(*rows) if rows else [[]] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, [pa.int64(), *[pa.binary()] * 3])],
+                                      ["block", "numbers", "counts", "ids"])
+
+
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's ids, from its block's encoded pre-tokens in order of number and then the places."""
-    ids, sizes = [], []
+    """Each text's ids, from its block's encoded pre-tokens and, behind them, the places."""
+    parts = []
     for batch in batches:
-        encoded, doc_ids, texts, places = (batch.column(name) for name in ("ids", "doc_ids", "sizes", "places"))
-        start = 0
-        for row in [*np.flatnonzero(places.is_valid()).tolist(), len(batch)]:
-            words = encoded.slice(start, row - start)
-            ids.append(words.flatten().to_numpy(zero_copy_only=False))
-            sizes.append(words.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
-            start = row + 1
-            if row == len(batch):
-                break
-            tokens, counts = np.concatenate(ids), np.concatenate(sizes)
-            ids, sizes = [], []
-            at = np.frombuffer(places[row].as_py(), _place_type(len(counts)))
-            begins, ends = (np.cumsum(counts) - counts)[at], np.cumsum(counts[at])
-            joined = tokens[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + counts[at], counts[at])]
-            last = np.cumsum([0, *texts[row].as_py()])
-            offsets = np.append(0, ends)[last].astype(np.int32)
+        for row in range(len(batch)):
+            _, numbers, counts, ids, doc_ids, sizes, places = (column[row].as_py() for column in batch.columns)
+            if places is None:
+                parts.append((numbers, counts, ids))
+                continue
+            numbers, counts, ids = (np.frombuffer(b"".join(column), "<u4") for column in (zip(*parts) if parts else [[]] * 3))
+            parts = []
+            counts, begins = counts.astype(np.int64), np.cumsum(counts, dtype=np.int64) - counts
+            row_of = np.empty(len(numbers), np.int64)
+            row_of[numbers] = np.arange(len(numbers))
+            last = np.cumsum([0, *sizes])
+            at = row_of[unpack_places(places, int(last[-1]))]
+            ends = np.cumsum(counts[at])
+            joined = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[at] - ends + counts[at], counts[at])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids[row].as_py(), pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(joined, pa.int32()))],
+                [pa.array(doc_ids, pa.int64()), pa.ListArray.from_arrays(np.append(0, ends)[last].astype(np.int32), pa.array(joined.astype(np.int32)))],
                 ["doc_id", "ids"])
 
 
@@ -117,15 +141,24 @@ def encode(spark: SparkSession, documents: DataFrame, ranks_path: str) -> DataFr
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = tiktoken.Encoding("ranks", pat_str="(?s:.+)", mergeable_ranks=ranks.value, special_tokens={})
+        last, found, gathered = None, None, ([], [], [])
         for batch in batches:
-            ids = [whole.encode_ordinary(word) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
-
-    words = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    encoded = words.select("word").distinct().mapInArrow(encode_words, "word string, ids array<int>")
-    rows = (words.join(encoded, "word").select("block", "number", "ids")
-            .unionByName(blocks.select("block", F.lit(_TEXTS).alias("number"), "doc_ids", "sizes", "places"), allowMissingColumns=True))
-    return rows.repartition("block").sortWithinPartitions("block", "number").mapInArrow(_assemble, "doc_id bigint, ids array<int>")
+            for block, number, word in zip(*(column.to_pylist() for column in batch.columns)):
+                if word != last:
+                    last, found = word, whole.encode_ordinary(word)
+                for column, value in zip(gathered, (block, number, found)):
+                    column.append(value)
+            if len(gathered[0]) >= GATHERED:
+                yield _gathered(*gathered)
+                gathered = ([], [], [])
+        yield _gathered(*gathered)
+
+    # Sorted, equal words follow each other, so a task encodes each once and remembers only the last.
+    words = blocks.select("block", F.posexplode("words").alias("number", "word")).repartition("word").sortWithinPartitions("word")
+    encoded = steps.store(words.mapInArrow(encode_words, ENCODED))
+    rows = encoded.unionByName(blocks.select("block", "doc_ids", "sizes", "places"), allowMissingColumns=True)
+    return (rows.repartition("block").sortWithinPartitions("block", F.col("places").isNotNull())
+            .mapInArrow(_assemble, "doc_id bigint, ids array<int>"))
 
 
 def decoded(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
