@@ -36,10 +36,10 @@ STRETCH = 1 << 20
 
 BLOCK_BYTES = 32 << 20
 BLOCKS = "block bigint, doc_ids array<bigint>, sizes array<int>, words array<string>, places binary"
-# Encoded pre-tokens of one block: their numbers in it, how many ids each has, and the ids.
-ENCODED = "block bigint, numbers binary, counts binary, ids binary"
+# ``size`` encoded pre-tokens of one block: their numbers in it, how many ids each has, and the ids.
+ENCODED = "block bigint, size int, numbers binary, counts binary, ids binary"
 # Encoded pre-tokens that a task gathers before it writes them out by block.
-GATHERED = 1 << 20
+GATHERED = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -58,13 +58,13 @@ def pre_tokens(text: str, split: regex.Pattern) -> Iterator[list[str]]:
         start = end
 
 
-def pack_places(places: np.ndarray) -> bytes:
+def packed(numbers: np.ndarray) -> bytes:
     """Numbers below 2**32, mostly small, in little more room than their entropy."""
-    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def unpack_places(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, decompressed_size=4 * size, codec="zstd"), np.uint8)
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=4 * size, codec="zstd"), np.uint8)
     return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4").ravel()
 
 
@@ -87,22 +87,39 @@ def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block_id]), pa.array([batch.column(0).slice(block.first_row, block.rows).to_pylist()], pa.list_(pa.int64())),
                  pa.array([sizes], pa.list_(pa.int32())), pa.array([pa.array(list(numbers), pa.string()).take(pa.array(order))], pa.list_(pa.string())),
-                 pa.array([pack_places(rank[found])])],
+                 pa.array([packed(rank[found])])],
                 ["block", "doc_ids", "sizes", "words", "places"])
             block_id += 1
 
 
 def _gathered(blocks: list[int], numbers: list[int], ids: list[list[int]]) -> pa.RecordBatch:
     """Encoded pre-tokens as one row for each block they belong to."""
-    blocks, numbers, counts = np.array(blocks, np.int64), np.array(numbers, "<u4"), np.array([len(row) for row in ids], "<u4")
-    order = np.argsort(blocks, kind="stable")
-    tokens = [ids[k] for k in order]
+    blocks, numbers = np.array(blocks, np.int64), np.array(numbers, np.int64)
+    order = np.lexsort((numbers, blocks))
     begins = np.flatnonzero(np.diff(blocks[order], prepend=-1)).tolist()
-    rows = [(int(blocks[order[a]]), numbers[order[a:b]].tobytes(), counts[order[a:b]].tobytes(),
-             np.array([i for row in tokens[a:b] for i in row], "<u4").tobytes()) for a, b in zip(begins, [*begins[1:], len(order)])]
-    columns = zip(*rows) if rows else [[]] * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, [pa.int64(), *[pa.binary()] * 3])],
-                                      ["block", "numbers", "counts", "ids"])
+    rows = []
+    for begin, end in zip(begins, [*begins[1:], len(order)]):
+        chosen = order[begin:end]
+        tokens = [ids[k] for k in chosen]
+        rows.append((int(blocks[chosen[0]]), end - begin, packed(numbers[chosen]), packed(np.array([len(row) for row in tokens])),
+                     packed(np.array([i for row in tokens for i in row]))))
+    columns = zip(*rows) if rows else [[]] * 5
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, [pa.int64(), pa.int32(), *[pa.binary()] * 3])],
+                                      ["block", "size", "numbers", "counts", "ids"])
+
+
+def _texts(doc_ids: list[int], sizes: list[int], places: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The ids of a block's texts, some of them at a time; ``counts`` and ``ids`` go by pre-token number."""
+    begins, last, row = np.cumsum(counts) - counts, np.cumsum([0, *sizes]), 0
+    while row < len(doc_ids):
+        stop = min(max(int(np.searchsorted(last, last[row] + STRETCH, "right")) - 1, row + 1), len(doc_ids))
+        at = places[last[row]:last[stop]]
+        ends = np.cumsum(counts[at])
+        found = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[at] - ends + counts[at], counts[at])]
+        offsets = np.append(0, ends)[last[row:stop + 1] - last[row]].astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids[row:stop], pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(found.astype(np.int32)))], ["doc_id", "ids"])
+        row = stop
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,22 +127,20 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = []
     for batch in batches:
         for row in range(len(batch)):
-            _, numbers, counts, ids, doc_ids, sizes, places = (column[row].as_py() for column in batch.columns)
+            _, size, numbers, counts, ids, doc_ids, sizes, places = (column[row].as_py() for column in batch.columns)
             if places is None:
-                parts.append((numbers, counts, ids))
+                counts = unpacked(counts, size)
+                parts.append((unpacked(numbers, size), counts, unpacked(ids, int(counts.sum()))))
                 continue
-            numbers, counts, ids = (np.frombuffer(b"".join(column), "<u4") for column in (zip(*parts) if parts else [[]] * 3))
+            numbers, counts, ids = map(np.concatenate, zip(*parts)) if parts else np.zeros((3, 0), np.int64)
             parts = []
-            counts, begins = counts.astype(np.int64), np.cumsum(counts, dtype=np.int64) - counts
-            row_of = np.empty(len(numbers), np.int64)
-            row_of[numbers] = np.arange(len(numbers))
-            last = np.cumsum([0, *sizes])
-            at = row_of[unpack_places(places, int(last[-1]))]
-            ends = np.cumsum(counts[at])
-            joined = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[at] - ends + counts[at], counts[at])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.ListArray.from_arrays(np.append(0, ends)[last].astype(np.int32), pa.array(joined.astype(np.int32)))],
-                ["doc_id", "ids"])
+            # Rows of the encoded pre-tokens by number, so that the places can index them.
+            order = np.argsort(numbers)
+            counts = counts.astype(np.int64)
+            begins = (np.cumsum(counts) - counts)[order]
+            counts = counts[order]
+            ids = ids[np.arange(len(ids)) + np.repeat(begins - np.cumsum(counts) + counts, counts)]
+            yield from _texts(doc_ids, sizes, unpacked(places, sum(sizes)), counts, ids)
 
 
 def encode(spark: SparkSession, documents: DataFrame, ranks_path: str) -> DataFrame:
