@@ -34,8 +34,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _BREAK = regex.compile(r"(?<=\S)(?=\s)")
 STRETCH = 1 << 20
 
-BLOCK_BYTES = 32 << 20
-BLOCKS = "block bigint, doc_ids array<bigint>, sizes array<int>, words array<string>, places binary"
+BLOCK_BYTES = 16 << 20
+# Two rows for each block: of kind ``words`` with its distinct pre-tokens, of kind ``texts`` with all else.
+BLOCKS = "block bigint, kind string, doc_ids array<bigint>, sizes array<int>, words array<string>, places binary"
+# The texts are split by pattern, not at any byte.
+_NO_SEPARATORS = np.zeros(256, bool)
 # ``size`` encoded pre-tokens of one block: their numbers in it, how many ids each has, and the ids.
 ENCODED = "block bigint, size int, numbers binary, counts binary, ids binary"
 # Encoded pre-tokens that a task gathers before it writes them out by block.
@@ -72,7 +75,7 @@ def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Blocks of texts: their distinct pre-tokens, most frequent first, and the number of the one at each place."""
     split, block_id = regex.compile(PATTERN), TaskContext.get().partitionId() << 32
     for batch in batches:
-        for block in text_blocks(batch.column(1), block_bytes=BLOCK_BYTES):
+        for block in text_blocks(batch.column(1), _NO_SEPARATORS, BLOCK_BYTES):
             data, ends = memoryview(block.data), block.offsets.tolist()
             numbers, places, sizes = {}, array("I"), []
             for start, end in zip(ends, ends[1:]):
@@ -84,11 +87,13 @@ def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             order = np.argsort(-np.bincount(found, minlength=len(numbers)), kind="stable")
             rank = np.empty(len(numbers), np.uint32)
             rank[order] = np.arange(len(numbers))
+            words = pa.array(list(numbers), pa.string()).take(pa.array(order))
+            doc_ids = batch.column(0).slice(block.first_row, block.rows).to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block_id]), pa.array([batch.column(0).slice(block.first_row, block.rows).to_pylist()], pa.list_(pa.int64())),
-                 pa.array([sizes], pa.list_(pa.int32())), pa.array([pa.array(list(numbers), pa.string()).take(pa.array(order))], pa.list_(pa.string())),
-                 pa.array([packed(rank[found])])],
-                ["block", "doc_ids", "sizes", "words", "places"])
+                [pa.array([block_id, block_id]), pa.array(["words", "texts"]), pa.array([None, doc_ids], pa.list_(pa.int64())),
+                 pa.array([None, sizes], pa.list_(pa.int32())), pa.array([words, None], pa.list_(pa.string())),
+                 pa.array([None, packed(rank[found])], pa.binary())],
+                ["block", "kind", "doc_ids", "sizes", "words", "places"])
             block_id += 1
 
 
@@ -152,7 +157,7 @@ def encode(spark: SparkSession, documents: DataFrame, ranks_path: str) -> DataFr
     steps = Steps(spark, "byte-pairs")
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    blocks = steps.store(texts.mapInArrow(_split_blocks, BLOCKS))
+    blocks = steps.store(texts.mapInArrow(_split_blocks, BLOCKS), "kind")
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = tiktoken.Encoding("ranks", pat_str="(?s:.+)", mergeable_ranks=ranks.value, special_tokens={})
@@ -169,9 +174,11 @@ def encode(spark: SparkSession, documents: DataFrame, ranks_path: str) -> DataFr
         yield _gathered(*gathered)
 
     # Sorted, equal words follow each other, so a task encodes each once and remembers only the last.
-    words = blocks.select("block", F.posexplode("words").alias("number", "word")).repartition("word").sortWithinPartitions("word")
+    words = (blocks.where("kind = 'words'").select("block", F.posexplode("words").alias("number", "word"))
+             .repartition("word").sortWithinPartitions("word"))
     encoded = steps.store(words.mapInArrow(encode_words, ENCODED))
-    rows = encoded.unionByName(blocks.select("block", "doc_ids", "sizes", "places"), allowMissingColumns=True)
+    steps.remove(blocks, "kind=words")
+    rows = encoded.unionByName(blocks.where("kind = 'texts'").select("block", "doc_ids", "sizes", "places"), allowMissingColumns=True)
     return (rows.repartition("block").sortWithinPartitions("block", F.col("places").isNotNull())
             .mapInArrow(_assemble, "doc_id bigint, ids array<int>"))
 

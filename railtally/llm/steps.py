@@ -34,11 +34,18 @@ class Steps:
 
     def __init__(self, spark: SparkSession, name: str):
         ship_package(spark)
-        self._spark, self._folder, self._count = spark, run_folder(spark, name), 0
+        self._spark, self._folder, self._count, self._paths = spark, run_folder(spark, name), 0, {}
 
-    def store(self, step: DataFrame) -> DataFrame:
+    def store(self, step: DataFrame, *partition_by: str) -> DataFrame:
         self._count += 1
         path = f"{self._folder}/{self._count}"
         with _shuffle_files_end_with_the_query(self._spark):
-            step.write.parquet(path)
-        return self._spark.read.schema(step.schema).parquet(path)
+            step.write.partitionBy(*partition_by).parquet(path)
+        stored = self._spark.read.schema(step.schema).parquet(path)
+        self._paths[stored] = path
+        return stored
+
+    def remove(self, stored: DataFrame, partition: str) -> None:
+        """Delete one partition, such as ``kind=words``, of a table that this run stored and needs no more."""
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._paths[stored]}/{partition}")
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
