@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.config import CUTOFF_DATE, REQUIRED_RIDERSHIP_COLUMNS
+from railtally.config import CUTOFF_DATE, REQUIRED_RIDERSHIP_COLUMNS, SPLIT_DATE
 from railtally.functions.checks import column_presence
 from railtally.functions.dates import parse_date
 from railtally.functions.seasonal import fourier_terms
 from railtally.operators import allocation, audit, panel, service_history, splits, stops as stop_ops
 from railtally import jobs, schemas
 from railtally.operators import feed_history
-from railtally.operators import forecast
-from railtally.plans import backtest, fit, ingest, predict, preprocess
+from railtally.operators import fitting, forecast
+from railtally.plans import backtest, fit, ingest, model_choice, predict, preprocess
 from railtally.session import run_folder
 from railtally.sources import csv_files, feed
 from railtally.streaming import feed_merge
@@ -387,40 +387,51 @@ def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict.future(temporal_split(spark, data_dir), fit.load_model(spark, f"{root}/model"))
 
 
+def model_choice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the year after the split by four kinds of series model, the best of them marked."""
+    root = run_folder(spark, "model_choice")
+    processed = preprocess.run(spark, read_raw(spark, data_dir, "station_rides"),
+                               read_raw(spark, data_dir, "stops"), f"{root}/processed")
+    return model_choice.run(spark, processed, f"{root}/models")
+
+
+def _year_before_split(totals: DataFrame) -> DataFrame:
+    return totals.where((F.col("date") >= F.add_months(F.lit(SPLIT_DATE), -12)) & (F.col("date") < F.lit(SPLIT_DATE)))
+
+
 def stations_training_days(totals: DataFrame) -> DataFrame:
     """Each station's days in the year before the split; all its days if it has none there."""
-    inside = ((F.col("date") >= F.add_months(F.lit(fit.SPLIT_DATE), -12)) & (F.col("date") < F.lit(fit.SPLIT_DATE)))
-    missing = totals.groupBy("station_id").agg(F.max(inside).alias("trained")).where("not trained").select("station_id")
-    return totals.where(inside).unionByName(totals.join(missing, "station_id", "left_semi"))
+    inside = _year_before_split(totals)
+    return inside.unionByName(totals.join(inside.select("station_id").distinct(), "station_id", "left_anti"))
 
 
-def _station_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    window = stations_training_days(station_daily_totals(spark, data_dir))
-    packed = panel.pack_points(window, "station_id")
-    fitted = forecast.fit_each_series(packed, "station_id", fit.SEASONAL_START)
+def _station_fits(spark: SparkSession, days: DataFrame) -> DataFrame:
+    fitted = fitting.fit_each_series(panel.pack_points(days, "station_id"), "station_id", fit.SEASONAL_START)
     out = run_folder(spark, "station_models")
-    fitted.write.mode("overwrite").parquet(out)
+    fitted.write.parquet(out)
     return spark.read.parquet(out)
 
 
 def station_series_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the seasonal model to each station's training year; save one row per station."""
-    return _station_fits(spark, data_dir)
+    return _station_fits(spark, stations_training_days(station_daily_totals(spark, data_dir)))
 
 
 def station_validation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out one-step error of each station's own fitted seasonal model.
 
     Each station is scored over its whole history with the parameters and
-    standardization fitted on its training year, and measured on the held-out
-    days from the split day up to the cutoff, the same year as the line
-    model's validation accuracy.
+    standardization fitted on the year before the split day, and measured on the
+    days from then up to the cutoff, the same year as the line model's validation
+    accuracy. A station without days in the training year gets the medians of the others'.
     """
-    fitted = _station_fits(spark, data_dir).select(
-        "station_id", "mean", "sd", *fit.SEASONAL_START)
-    packed = panel.pack_points(station_daily_totals(spark, data_dir), "station_id")
-    scored = forecast.score_series(packed.join(fitted, "station_id"), "station_id", "seasonal",
-                                   params=fit.SEASONAL_START)
+    totals = station_daily_totals(spark, data_dir)
+    names = ["mean", "sd", *fit.SEASONAL_START]
+    fitted = _station_fits(spark, _year_before_split(totals)).select("station_id", *names)
+    typical = fitted.agg(*[F.median(name).alias(name) for name in names]).first()
+    packed = panel.pack_points(totals, "station_id").join(fitted, "station_id", "left")
+    packed = packed.withColumns({name: F.coalesce(name, F.lit(typical[name])) for name in names})
+    scored = forecast.score_series(packed, "station_id", "seasonal", params=fit.SEASONAL_START)
     held_out = scored.where(F.col("date") < F.lit(CUTOFF_DATE))
     return forecast.validation_error(held_out, key="station_id")
 

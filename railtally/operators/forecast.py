@@ -13,7 +13,6 @@ from the call (one set for all series) or from columns (one set per series).
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -64,8 +63,8 @@ def _matrix(part: pd.DataFrame, extra: int = 0) -> tuple[np.ndarray, np.ndarray]
     return y, lengths
 
 
-def _model(kind: str, part: pd.DataFrame, defaults: dict) -> object:
-    args = {}
+def _model(kind: str, part: pd.DataFrame, defaults: dict, components: ss.Components | None) -> object:
+    args = {} if components is None else vars(components).copy()
     for name in PARAMS[kind]:
         if name in part.columns:
             col = part[name].to_numpy(dtype=float)
@@ -90,12 +89,12 @@ def _stats(part: pd.DataFrame, y: np.ndarray, t0: np.ndarray, split_day: int | N
 
 
 def _score_chunk(part: pd.DataFrame, key: str, kind: str, defaults: dict,
-                 split_day: int | None, horizon: int) -> pd.DataFrame:
+                 split_day: int | None, horizon: int, components: ss.Components | None) -> pd.DataFrame:
     y, lengths = _matrix(part, horizon)
     t0 = _unix_days(part["start_date"])
     mean, sd = _stats(part, y, t0, split_day)
     z = (y - mean[:, None]) / sd[:, None]
-    means, variances, _, _ = ss.kalman_filter(z, t0, _model(kind, part, defaults))
+    means, variances, _, _ = ss.kalman_filter(z, t0, _model(kind, part, defaults, components))
     col = np.arange(y.shape[1])[None, :]
     if horizon:
         mask = (col >= lengths[:, None]) & (col < lengths[:, None] + horizon)
@@ -117,7 +116,7 @@ def _score_chunk(part: pd.DataFrame, key: str, kind: str, defaults: dict,
 
 def score_series(packed: DataFrame, key: str, kind: str = "level", params: dict | None = None,
                  split: dt.date | None = SPLIT_DATE, horizon: int = 0,
-                 chunk: int = 128) -> DataFrame:
+                 chunk: int = 128, components: ss.Components | None = None) -> DataFrame:
     """One-step predictions for every observed day of every packed series.
 
     ``packed`` has ``key``, ``start_date`` and the packed series (sparse or
@@ -126,7 +125,8 @@ def score_series(packed: DataFrame, key: str, kind: str = "level", params: dict
     ``params`` (or the model defaults) and each series is standardized by the
     mean and population sd of its observed values before ``split``. With
     ``horizon`` > 0, rows are instead the forecasts for the ``horizon`` days
-    after each series' last day.
+    after each series' last day. ``components`` are the parts of a ``seasonal``
+    model, by default all of them.
     """
     defaults = dict(params or {})
     split_day = (split - EPOCH).days if split is not None else None
@@ -141,7 +141,7 @@ def score_series(packed: DataFrame, key: str, kind: str = "level", params: dict
             for lo in range(0, len(pdf), chunk):
                 part = pdf.iloc[lo: lo + chunk].reset_index(drop=True)
                 if len(part):
-                    yield _score_chunk(part, key, kind, defaults, split_day, horizon)
+                    yield _score_chunk(part, key, kind, defaults, split_day, horizon, components)
 
     ship_package(packed.sparkSession)
     return packed.mapInPandas(run, schema)
@@ -224,83 +224,6 @@ def validation_error(predictions: DataFrame, key: str = "line", split: dt.date =
     ))
 
 
-_THETA_NAMES = ("q_level", "q_slope", "q_transient", "h")
-
-
-def _params_from_theta(theta: np.ndarray) -> dict:
-    out = {n: np.exp(theta[:, i]) for i, n in enumerate(_THETA_NAMES)}
-    out["rho"] = 1.0 / (1.0 + np.exp(-theta[:, 4]))
-    return out
-
-
-def _theta_from_params(params: dict) -> np.ndarray:
-    rho = min(max(float(params["rho"]), 1e-6), 1 - 1e-6)
-    return np.array([math.log(float(params[n])) for n in _THETA_NAMES]
-                    + [math.log(rho / (1 - rho))])
-
-
-def _fit_chunk(part: pd.DataFrame, key: str, start: np.ndarray, rounds: int, step: float,
-               min_step: float) -> pd.DataFrame:
-    y, _ = _matrix(part)
-    t0 = _unix_days(part["start_date"])
-    mean, sd = _stats(part, y, t0, None)
-    z = (y - mean[:, None]) / sd[:, None]
-    n_series, dims = len(part), start.size
-
-    def losses(theta: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        model = ss.SeasonalModel(**_params_from_theta(theta))
-        _, _, loss, n_obs = ss.kalman_filter(z[rows], t0[rows], model)
-        return loss, n_obs
-
-    theta = np.tile(start, (n_series, 1))
-    best, n_obs = losses(theta, np.arange(n_series))
-    steps = np.full(n_series, step)
-    active = np.ones(n_series, dtype=bool)
-    offsets = np.concatenate([np.eye(dims), -np.eye(dims)])
-    for _ in range(rounds):
-        idx = np.nonzero(active)[0]
-        if idx.size == 0:
-            break
-        cand = theta[idx][:, None, :] + offsets[None, :, :] * steps[idx][:, None, None]
-        loss, _ = losses(cand.reshape(-1, dims), np.repeat(idx, len(offsets)))
-        loss = loss.reshape(idx.size, len(offsets))
-        j = np.argmin(loss, axis=1)
-        low = loss[np.arange(idx.size), j]
-        better = low < best[idx] - 1e-9
-        theta[idx[better]] = cand[better, j[better]]
-        best[idx[better]] = low[better]
-        worse = idx[~better]
-        steps[worse] /= 2.0
-        active[worse] = steps[worse] >= min_step
-    params = _params_from_theta(theta)
-    return pd.DataFrame({key: part[key].to_numpy(), "mean": mean, "sd": sd, **params,
-                         "loss": best, "n_obs": n_obs, "converged": ~active})
-
-
-def fit_each_series(packed: DataFrame, key: str, start: dict, rounds: int = 8,
-                    step: float = 1.0, min_step: float = 0.25, chunk: int = 16) -> DataFrame:
-    """Fit the seasonal model to every packed series separately, in parallel.
-
-    Each series runs its own compass search; within a chunk all series and
-    all their neighbours are filtered as one NumPy batch. ``converged`` is false
-    where ``rounds`` ended a search that could still improve.
-    """
-    theta0 = _theta_from_params(start)
-    key_type = packed.schema[key].dataType.simpleString()
-    schema = (f"{key} {key_type}, mean double, sd double, q_level double, q_slope double, "
-              "q_transient double, h double, rho double, loss double, n_obs bigint, converged boolean")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for lo in range(0, len(pdf), chunk):
-                part = pdf.iloc[lo: lo + chunk].reset_index(drop=True)
-                if len(part):
-                    yield _fit_chunk(part, key, theta0, rounds, step, min_step)
-
-    ship_package(packed.sparkSession)
-    return packed.mapInPandas(run, schema)
-
-
 # Reference SQL (DuckDB, over views ``station_rides`` and ``stops``): the level
 # and trend recursions written out as recursive CTEs over the daily panel.
 

@@ -105,12 +105,27 @@ def fourier(t: np.ndarray, seasons=SEASONS) -> np.ndarray:
     return np.stack(cols, axis=1)
 
 
+@dataclass(frozen=True)
+class Components:
+    """The parts a seasonal model is made of; seasons are (name, period in days, harmonics)."""
+
+    seasons: tuple[tuple[str, float, int], ...] = SEASONS
+    trend: bool = True
+    level: bool = True
+
+    @property
+    def parameters(self) -> tuple[str, ...]:
+        """Names of the parameters that these parts have; the others change nothing."""
+        return (*(("q_level", "q_slope") if self.trend else ()), *(("q_transient", "rho") if self.level else ()), "h")
+
+
 @dataclass(frozen=True)
 class SeasonalModel:
     """Fixed weekly and yearly seasons, a local linear trend and a decaying level.
 
     States: trend level, trend slope, transient level, then the constant
-    seasonal coefficients. Five parameters are shared by all series.
+    seasonal coefficients. Five parameters are shared by all series. Without
+    ``trend`` or ``level``, the states of that part start and stay at zero.
     """
 
     q_level: float | np.ndarray = 0.01
@@ -119,6 +134,8 @@ class SeasonalModel:
     h: float | np.ndarray = 0.2
     rho: float | np.ndarray = 0.9
     seasons: tuple = SEASONS
+    trend: bool = True
+    level: bool = True
 
     @property
     def n_states(self) -> int:
@@ -126,7 +143,9 @@ class SeasonalModel:
 
     def start(self, batch: int):
         k = self.n_states
-        return np.zeros((batch, k)), np.broadcast_to(np.eye(k), (batch, k, k)).copy()
+        known = np.ones(k)
+        known[:3] = self.trend, self.trend, self.level
+        return np.zeros((batch, k)), np.broadcast_to(np.diag(known), (batch, k, k)).copy()
 
     def design(self, t: np.ndarray) -> np.ndarray:
         z = np.empty((t.shape[0], self.n_states))
@@ -141,12 +160,12 @@ class SeasonalModel:
 
     def advance(self, x, P):
         b = x.shape[0]
-        x, P = _advance_trend(x, P, _col(self.q_level, b), _col(self.q_slope, b))
+        x, P = _advance_trend(x, P, _col(self.q_level, b) * self.trend, _col(self.q_slope, b) * self.trend)
         rho = _col(self.rho, b)
         x[:, 2] *= rho
         P[:, 2, :] *= rho[:, None]
         P[:, :, 2] *= rho[:, None]
-        P[:, 2, 2] += _col(self.q_transient, b)
+        P[:, 2, 2] += _col(self.q_transient, b) * self.level
         return x, P
 
 
@@ -186,6 +205,64 @@ def kalman_filter(y: np.ndarray, t0: np.ndarray, model) -> tuple[np.ndarray, ...
     return means, variances, loss, n_obs
 
 
+def loss_gradient(y: np.ndarray, t0: np.ndarray, model: SeasonalModel) -> tuple[np.ndarray, dict[str, np.ndarray], np.ndarray]:
+    """Each series' loss, its derivative by every parameter, and its number of observed days.
+
+    The filter runs forward and notes what each day's update used. A second pass
+    goes back over the days and carries the derivatives of the log-likelihood by
+    the state: ``r`` by its mean, and ``(r r' - N) / 2`` by its variance (the
+    disturbance smoother's recursion; Koopman and Shephard 1992). So a gradient
+    costs about as much as two more filter runs, however many parameters there are.
+    """
+    batch, days = y.shape
+    x, P = model.start(batch)
+    h, rho = model.obs_var(batch), _col(model.rho, batch)
+    t0 = np.asarray(t0, dtype=np.int64)
+    loss, n_obs = np.zeros(batch), np.zeros(batch, dtype=np.int64)
+    steps = []
+    for i in range(days):
+        z = model.design(t0 + i)
+        pz = np.matmul(P, z[:, :, None])[:, :, 0]
+        f = np.einsum("bi,bi->b", z, pz) + h
+        w = (~np.isnan(y[:, i])).astype(float)
+        v = np.where(w > 0, y[:, i] - np.einsum("bi,bi->b", z, x), 0.0)
+        gain = pz / f[:, None] * w[:, None]
+        x = x + gain * v[:, None]
+        P = P - gain[:, :, None] * pz[:, None, :]
+        loss += w * 0.5 * (LOG_2PI + np.log(f) + v * v / f)
+        n_obs += w > 0
+        level = x[:, 2].copy()
+        x, P = model.advance(x, P)
+        # The transition's derivative by rho needs the level and its covariances as they were before it.
+        covariance = P[:, :, 2] / rho[:, None]
+        covariance[:, 2] = (P[:, 2, 2] - _col(model.q_transient, batch) * model.level) / rho
+        steps.append((z, gain, w / f, v, level, covariance))
+
+    slopes = {name: np.zeros(batch) for name in ("q_level", "q_slope", "q_transient", "h", "rho")}
+    r, N = np.zeros_like(x), np.zeros_like(P)
+    for z, gain, precision, v, level, covariance in reversed(steps):
+        for k, name in enumerate(("q_level", "q_slope", "q_transient")):
+            slopes[name] += 0.5 * (N[:, k, k] - r[:, k] ** 2)
+        slopes["rho"] += np.einsum("bi,bi->b", N[:, 2] - r[:, 2:3] * r, covariance) - r[:, 2] * level
+        # Back through the transition, then through the day's update.
+        r[:, 1] += r[:, 0]
+        N[:, 1, :] += N[:, 0, :]
+        N[:, :, 1] += N[:, :, 0]
+        r[:, 2] *= rho
+        N[:, 2, :] *= rho[:, None]
+        N[:, :, 2] *= rho[:, None]
+        m = np.matmul(N, gain[:, :, None])[:, :, 0]
+        u = v * precision - np.einsum("bi,bi->b", gain, r)
+        d = precision + np.einsum("bi,bi->b", gain, m)
+        seen = precision > 0
+        u, d = u * seen, d * seen
+        slopes["h"] += 0.5 * (d - u * u)
+        r += z * u[:, None]
+        half = m - 0.5 * z * d[:, None]
+        N -= z[:, :, None] * half[:, None, :] + half[:, :, None] * z[:, None, :]
+    return loss, slopes, n_obs
+
+
 def standardize(values: np.ndarray, use: np.ndarray) -> tuple[float, float]:
     """Mean and population sd of the observed values where ``use``; sd 1 when 0.
 

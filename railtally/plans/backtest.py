@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.operators import forecast
-from railtally.plans.fit import SEASONAL_START
+from railtally.plans.fit import SEASONAL_START, saved_components
 from railtally.plans.predict import packed_with_model
 
 #: The first day of each month of the year after the default split.
@@ -37,7 +37,8 @@ def rolling_backtest(processed: DataFrame, model: DataFrame, origins: Sequence[d
               .withColumn("n_days", F.datediff("origin", "start_date")).where(F.col("n_days") > 0)
               .withColumn("known", known)
               .withColumns({name: F.slice(name, F.lit(1), F.col("known")) for name in ("offsets", "points")}))
-    scored = forecast.score_series(series, "line", "seasonal", params=SEASONAL_START, split=None, horizon=horizon)
+    scored = forecast.score_series(series, "line", "seasonal", params=SEASONAL_START, split=None, horizon=horizon,
+                                   components=saved_components(model))
     forecasts = forecast.with_intervals(scored, z).withColumn("origin", F.date_sub("date", F.col("horizon") - 1))
 
     earlier = F.explode(F.filter(all_origins, lambda origin: origin > F.col("date"))).alias("origin")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railtally.config import RESTRICTED_SERVICE, SPLIT_DATE
 from railtally.operators import forecast, panel
-from railtally.plans.fit import SEASONAL_START
+from railtally.plans.fit import SEASONAL_START, saved_components
 from railtally.sources import versions
 
 PARAM_COLUMNS = ["mean", "sd", *SEASONAL_START]
@@ -34,7 +34,7 @@ def packed_with_model(processed: DataFrame, model: DataFrame) -> DataFrame:
 def predictions(processed: DataFrame, model: DataFrame, z: float = 1.96) -> DataFrame:
     """One-step predictions with intervals for every observed line-day."""
     scored = forecast.score_series(packed_with_model(processed, model), "line", "seasonal",
-                                   params=SEASONAL_START, split=SPLIT_DATE)
+                                   params=SEASONAL_START, split=SPLIT_DATE, components=saved_components(model))
     return forecast.with_intervals(scored, z)
 
 
@@ -42,7 +42,8 @@ def future(processed: DataFrame, model: DataFrame, horizon: int = 28,
            z: float = 1.96) -> DataFrame:
     """Forecasts for the ``horizon`` days after each line's last observed day, on days it runs."""
     scored = forecast.score_series(packed_with_model(processed, model), "line", "seasonal",
-                                   params=SEASONAL_START, split=SPLIT_DATE, horizon=horizon)
+                                   params=SEASONAL_START, split=SPLIT_DATE, horizon=horizon,
+                                   components=saved_components(model))
     weekdays = [line for line, kinds in RESTRICTED_SERVICE.items() if kinds == ("W",)]
     runs = ~F.col("line").isin(weekdays) | (F.weekday("date") < 5)
     return forecast.with_intervals(scored.where(runs), z)

@@ -2,13 +2,15 @@
 
 import datetime as dt
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from railtally.operators import forecast, panel
+from railtally.operators import fitting, forecast, panel
 from railtally.operators import statespace as ss
+from railtally.plans import fit, model_choice
 
 
 def _level_density(z, rho, q, h):
@@ -108,16 +110,50 @@ def test_pooled_losses_sum_over_series(spark):
         assert got[i] == (pytest.approx(total), 210)
 
 
-def test_fit_each_series_improves_loss(spark):
-    packed = _packed(spark, {"a": _seasonal_series(365, seed=6)})
+@pytest.mark.parametrize("parts", [ss.Components(), ss.Components(trend=False), ss.Components(seasons=(("week", 7.0, 2),), level=False)])
+def test_gradient_equals_finite_differences(parts):
+    rng = np.random.default_rng(3)
+    y = np.cumsum(rng.normal(size=(3, 120)) * 0.1, axis=1) + rng.normal(size=(3, 120)) * 0.3
+    y[rng.random(y.shape) < 0.2] = np.nan
+    t0 = np.array([16436, 17000, 17001])
+    model = ss.SeasonalModel(**vars(parts))
+    loss, slopes, n_obs = ss.loss_gradient(y, t0, model)
+    assert loss == pytest.approx(ss.kalman_filter(y, t0, model)[2])
+    assert list(n_obs) == list((~np.isnan(y)).sum(axis=1))
+    for name in parts.parameters:
+        step = getattr(model, name) * 1e-4
+        ends = [ss.kalman_filter(y, t0, replace(model, **{name: getattr(model, name) + side}))[2] for side in (step, -step)]
+        assert slopes[name] == pytest.approx((ends[0] - ends[1]) / (2 * step), rel=1e-4, abs=1e-4)
+
+
+def test_fits_converge_where_no_neighbour_is_better(spark):
     from railtally.plans.fit import SEASONAL_START
-    fitted = forecast.fit_each_series(packed, "line", SEASONAL_START, rounds=3).collect()[0]
-    y = _seasonal_series(365, seed=6)
-    mean, sd = ss.standardize(y, np.ones(365, dtype=bool))
-    start = ss.kalman_filter(((y - mean) / sd)[None, :], np.array([16436]),
-                             ss.SeasonalModel(**SEASONAL_START))[2][0]
-    assert fitted.loss < start
-    assert fitted.n_obs == 365
+    packed = _packed(spark, {"a": _seasonal_series(365, seed=6), "b": _seasonal_series(365, seed=7)})
+    pooled = fitting.fit_pooled(packed, SEASONAL_START)
+    assert pooled["converged"] and pooled["n_obs"] == 730
+    for name in fitting.NAMES:
+        for factor in (0.9, 1.1):
+            # Neighbours beyond the search's limits are brought back to them.
+            nearby = fitting.to_search({**pooled, name: pooled[name] * factor})
+            params = dict(zip(fitting.NAMES, fitting.from_search(nearby)))
+            assert fitting.pooled_gradient(packed, params).first()["loss"] > pooled["loss"] - 0.05
+    each = fitting.fit_each_series(packed, "line", SEASONAL_START).collect()
+    assert [r.converged for r in each] == [True, True] and [r.n_obs for r in each] == [365, 365]
+    assert sum(r.loss for r in each) <= pooled["loss"] + 0.1
+
+
+def test_saved_models_keep_their_components(spark, tmp_path):
+    days = spark.sql("SELECT explode(sequence(date'2018-01-01', date'2019-02-01')) AS date")
+    rides = 100 + 20 * F.sin(F.unix_date("date") * 2 * np.pi / 10) + F.rand(1)
+    dataset = F.when(F.year("date") < 2019, "train").otherwise("validation")
+    processed = days.select("date", F.lit("W").alias("daytype"), F.lit("red").alias("line"), rides.alias("rides"), dataset.alias("dataset"))
+    ten_days = ss.Components(seasons=(("ten days", 10.0, 1),), trend=False)
+    got = model_choice.run(spark, processed, str(tmp_path), {"full": ss.Components(), "ten": ten_days})
+    assert fit.saved_components(fit.load_model(spark, f"{tmp_path}/ten")) == ten_days
+    assert {(r.spec, r.chosen) for r in got.select("spec", "chosen").distinct().collect()} == {("full", False), ("ten", True)}
+    assert got.count() == 2 * 32
+    best = got.where("chosen").agg(F.avg(F.abs(F.col("actual") - F.col("pred_mean"))), F.min("date")).first()
+    assert best[0] < 1 and best[1] == dt.date(2019, 1, 1)
 
 
 def test_pack_series_keeps_gaps(spark):
