@@ -16,7 +16,7 @@ from railtally.config import CUTOFF_DATE, REQUIRED_RIDERSHIP_COLUMNS, SPLIT_DATE
 from railtally.functions.checks import column_presence
 from railtally.functions.dates import parse_date
 from railtally.functions.seasonal import fourier_terms
-from railtally.operators import allocation, audit, panel, service_history, splits, stops as stop_ops
+from railtally.operators import allocation, audit, panel, service_history, splits, station_days, stops as stop_ops
 from railtally import jobs, schemas
 from railtally.operators import feed_history
 from railtally.operators import fitting, forecast
@@ -272,12 +272,27 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run(spark, read_feed_pages(spark, data_dir), run_folder(spark, "ingest"))
 
 
+def ridership_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed fetch by fetch, keep the three newest versions and report what each holds."""
+    return ingest.run_by_fetch(spark, read_feed_pages(spark, data_dir), run_folder(spark, "ridership_versions"))
+
+
 def ridership_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's current station-days into the stored ridership table."""
     return ingest.run_upsert(spark, read_station_rides(spark, data_dir),
                              read_feed_pages(spark, data_dir), run_folder(spark, "ridership"))
 
 
+def ridership_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's rides since 2020 per month and day type, against the same month of 2019."""
+    return station_days.ridership_recovery(ridership_upsert(spark, data_dir))
+
+
+def unusual_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days with less than half or more than twice the rides typical of the days before."""
+    return station_days.unusual_station_days(ridership_upsert(spark, data_dir))
+
+
 def raw_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw ridership table as CSV with a row-number column and read it back."""
     path = run_folder(spark, "raw_csv")

@@ -25,10 +25,13 @@ def _numbers(spark: SparkSession, table: str) -> list[int]:
     return sorted(int(name.removeprefix("version-")) for name in names if name.startswith("version-"))
 
 
+def _new_version(spark: SparkSession, table: str) -> str:
+    return f"{table}/{_NAME.format(max(_numbers(spark, table), default=0) + 1)}"
+
+
 def write_version(rows: DataFrame, table: str, *partition_by: str) -> None:
     """Replace the table by ``rows``, which may be read from it. Older versions stay."""
-    number = max(_numbers(rows.sparkSession, table), default=0) + 1
-    rows.write.partitionBy(*partition_by).parquet(f"{table}/{_NAME.format(number)}")
+    rows.write.partitionBy(*partition_by).parquet(_new_version(rows.sparkSession, table))
 
 
 def read_version(spark: SparkSession, table: str) -> DataFrame:
@@ -49,3 +52,41 @@ def replace(rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the table's new version and return it read back."""
     write_version(rows, table, *partition_by)
     return read_version(rows.sparkSession, table)
+
+
+class Retention:
+    """Replaces a table again and again, and keeps only the newest ``keep`` of the versions it wrote.
+
+    For a process that lives through many runs. It removes nothing but its own versions: those
+    that were there before, or that other processes write, stay. While two or more are kept, a
+    reader of the version before can finish during the next run.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, keep: int = 3):
+        if keep < 1:
+            raise ValueError("at least one version must stay")
+        self._spark, self._table, self._keep = spark, table, keep
+        self._own: list[str] = []
+
+    def kept(self) -> list[str]:
+        """The complete versions that this process wrote and kept, oldest first."""
+        return [path for path in self._own if exists(self._spark, f"{path}/_SUCCESS")]
+
+    def replace(self, rows: DataFrame, *partition_by: str) -> str:
+        """Write ``rows`` as the new version, then remove what is not kept; return the version's path."""
+        path = _new_version(self._spark, self._table)
+        self._own.append(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
+        kept = self.kept()[-self._keep:]
+        for old in self._own:
+            if old not in kept:
+                self._remove(old)
+        self._own = kept
+        return path
+
+    def _remove(self, version: str) -> None:
+        hadoop = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = hadoop(version).getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
+        # First its mark: a removal that stops halfway must not leave a version that counts.
+        files.delete(hadoop(f"{version}/_SUCCESS"), False)
+        files.delete(hadoop(version), True)

@@ -85,3 +85,36 @@ def test_forecast_of_a_line_the_model_lacks(spark):
     assert min(r.date for r in rows) == dt.date(2019, 3, 2)
     assert {r.line for r in rows} == {"red", "purple_express", "new line"}
     assert all(r.date.weekday() < 5 for r in rows if r.line == "purple_express")
+
+
+def test_a_newer_feed_after_a_stop_is_applied_too(spark, sf0001, monkeypatch):
+    pages = read_feed_pages(spark, sf0001)
+    last = pages.where("resource = 'q7rd-2xkd'").agg(F.max("fetch_id")).first()[0]
+    older, newer = pages.where(F.col("fetch_id") < last), pages.where(F.col("fetch_id") == last)
+    rides, stops = read_station_rides(spark, sf0001), clean_stops(read_stops(spark, sf0001))
+    whole = FeedMerge(spark, run_folder(spark, "test-both"), stops)
+    whole.initialize(rides)
+    whole.apply(pages, 0)
+    merge = FeedMerge(spark, run_folder(spark, "test-newer"), stops)
+    merge.initialize(rides)
+
+    def stop(staged, target):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "_replace_partitions", stop)
+        with pytest.raises(RuntimeError):
+            merge.apply(older, 0)
+    merge.apply(newer, 0)
+    assert_same_rows(merge.rides(), spark_rows(whole.rides()))
+    assert_same_rows(merge.line_days(), spark_rows(whole.line_days()))
+
+
+def test_a_first_load_that_was_stopped_starts_again(spark, sf0001):
+    rides, stops = read_station_rides(spark, sf0001), clean_stops(read_stops(spark, sf0001))
+    merge = FeedMerge(spark, run_folder(spark, "test-load"), stops)
+    # What a stop during the commit leaves behind: some months, and no mark of success.
+    half = rides.limit(10).withColumn("date", F.to_date(F.lit("2018-01-01"))).withColumn("period", F.lit("2018-01"))
+    (half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("period").parquet(merge.rides_path))
+    merge.initialize(rides)
+    assert merge.rides().count() == rides.count()
