@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -84,14 +85,16 @@ def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     places.extend([numbers.setdefault(word, len(numbers)) for word in words])
                 sizes.append(len(places) - before)
             found = np.frombuffer(places, np.uint32)
-            order = np.argsort(-np.bincount(found, minlength=len(numbers)), kind="stable")
+            words = pa.array(list(numbers), pa.string())
+            # Equally frequent ones in alphabetical order, which makes them short when compressed.
+            alphabetical = pc.array_sort_indices(words).to_numpy()
+            order = alphabetical[np.argsort(-np.bincount(found, minlength=len(numbers))[alphabetical], kind="stable")]
             rank = np.empty(len(numbers), np.uint32)
             rank[order] = np.arange(len(numbers))
-            words = pa.array(list(numbers), pa.string()).take(pa.array(order))
             doc_ids = batch.column(0).slice(block.first_row, block.rows).to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block_id, block_id]), pa.array(["words", "texts"]), pa.array([None, doc_ids], pa.list_(pa.int64())),
-                 pa.array([None, sizes], pa.list_(pa.int32())), pa.array([words, None], pa.list_(pa.string())),
+                 pa.array([None, sizes], pa.list_(pa.int32())), pa.array([words.take(pa.array(order)), None], pa.list_(pa.string())),
                  pa.array([None, packed(rank[found])], pa.binary())],
                 ["block", "kind", "doc_ids", "sizes", "words", "places"])
             block_id += 1
@@ -157,7 +160,7 @@ def encode(spark: SparkSession, documents: DataFrame, ranks_path: str) -> DataFr
     steps = Steps(spark, "byte-pairs")
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    blocks = steps.store(texts.mapInArrow(_split_blocks, BLOCKS), "kind")
+    blocks = steps.store(texts.mapInArrow(_split_blocks, BLOCKS), "kind", compression="zstd")
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = tiktoken.Encoding("ranks", pat_str="(?s:.+)", mergeable_ranks=ranks.value, special_tokens={})

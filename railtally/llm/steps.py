@@ -36,11 +36,11 @@ class Steps:
         ship_package(spark)
         self._spark, self._folder, self._count, self._paths = spark, run_folder(spark, name), 0, {}
 
-    def store(self, step: DataFrame, *partition_by: str) -> DataFrame:
+    def store(self, step: DataFrame, *partition_by: str, compression: str = "snappy") -> DataFrame:
         self._count += 1
         path = f"{self._folder}/{self._count}"
         with _shuffle_files_end_with_the_query(self._spark):
-            step.write.partitionBy(*partition_by).parquet(path)
+            step.write.partitionBy(*partition_by).parquet(path, compression=compression)
         stored = self._spark.read.schema(step.schema).parquet(path)
         self._paths[stored] = path
         return stored
