@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, max_characters: int) -> pa.Table:
-    """Up to ``rows`` texts of each class: doc_id, text, lang (if there is one) and ``label``.
+def labelled_rows(documents: DataFrame, labels: DataFrame, label: str, rows: int, max_characters: int) -> DataFrame:
+    """Up to ``rows`` texts of each class: doc_id, text, lang (if there is one), ``label`` and ``order``.
 
     The rows of lowest hash are taken, in that order, so the sample does not depend on how
     the tables are stored, and every n-th row of it is a fair sample too. Longer texts than ``max_characters`` are left out of the sample, which
-    bounds what the driver gets; they are scored whole like all others.
+    bounds what a fit gets; they are scored whole like all others.
     """
     labels = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(label).cast("int").alias(label))
     order = F.xxhash64("doc_id")
@@ -23,8 +23,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     columns = ["doc_id", "text", *(["lang"] if "lang" in documents.columns else [])]
     # At most twice ``rows`` short rows, so this side fits any executor.
     return (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), *columns[1:])
-            .where(F.length("text") <= max_characters).join(F.broadcast(chosen), "doc_id").withColumn("order", order)
-            .toArrow().sort_by([("order", "ascending"), ("doc_id", "ascending")]))
+            .where(F.length("text") <= max_characters).join(F.broadcast(chosen), "doc_id").withColumn("order", order))
+
+
+def in_order(sample: pa.Table) -> pa.Table:
+    return sample.sort_by([("order", "ascending"), ("doc_id", "ascending")])
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, max_characters: int) -> pa.Table:
+    """The rows above in their order, on the driver."""
+    return in_order(labelled_rows(documents, labels, label, rows, max_characters).toArrow())
 
 
 def logistic(x: np.ndarray) -> np.ndarray:
