@@ -24,22 +24,30 @@ SENTENCE_WORDS = 3
 RUN_WORDS = 6
 NEAR_RUNS = 4
 
-_MARKS = r"^\s*(?:>\s?)+"
-_MARK = re.compile(_MARKS)
+_MARK = re.compile(r"^\s*(?:>\s?)+")
 # "On Monday, Kim wrote:" and its like, right above a quote.
-_INTRODUCTION = r"(?i)^.{0,200}\b(?:wrote|writes|said|écrit|schrieb|escribió)\s*:\s*$"
+_INTRODUCTION = re.compile(r"(?i)^.{0,200}\b(?:wrote|writes|said|écrit|schrieb|escribió)\s*:\s*$")
 
 
-def _passages(text: str) -> Iterator[tuple[bool, str]]:
-    """Neighbouring lines of one quote level: whether they are the writer's own, and their text without marks.
+def _blocks(text: str) -> Iterator[tuple[int, list[str]]]:
+    """Neighbouring lines that are all quoted or all the writer's own: number from 1 of a quoted block, else 0, and its lines."""
+    number = 0
+    for quoted, lines in groupby(text.split("\n"), key=lambda line: bool(_MARK.match(line))):
+        number += quoted
+        yield number if quoted else 0, list(lines)
 
-    Of the quotes, only those of the lowest level that the message has.
+
+def _passages(text: str) -> Iterator[tuple[int, str]]:
+    """Neighbouring lines of one quote level: the number of their quoted block or 0, and their text without marks.
+
+    Of each block, only the quotes of its lowest level.
     """
-    marked = [(mark[0].count(">"), line[mark.end():]) if (mark := _MARK.match(line)) else (0, line) for line in text.split("\n")]
-    lowest = min((level for level, _ in marked if level), default=0)
-    for level, lines in groupby(marked, key=lambda line: line[0]):
-        if level in (0, lowest):
-            yield not level, "\n".join(line for _, line in lines).lower()
+    for number, lines in _blocks(text):
+        marked = [(mark[0].count(">"), line[mark.end():]) if (mark := _MARK.match(line)) else (0, line) for line in lines]
+        lowest = min(level for level, _ in marked)
+        for level, part in groupby(marked, key=lambda line: line[0]):
+            if level == lowest:
+                yield number, "\n".join(line for _, line in part).lower()
 
 
 def _pieces(block: TextBlock, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,19 +74,19 @@ def _pieces(block: TextBlock, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(row, own, text) for row, message in enumerate(batch.column(2)) for own, text in _passages(message.as_py() or "")]
-        rows, own = (np.array([x[k] for x in found], kind) for k, kind in ((0, np.int64), (1, bool)))
+        found = [(row, quote, text) for row, message in enumerate(batch.column(2)) for quote, text in _passages(message.as_py() or "")]
+        rows, quotes = (np.array([x[k] for x in found], np.int64) for k in (0, 1))
         for block in text_blocks(pa.array([text for *_, text in found], pa.string())):
             here = slice(block.first_row, block.first_row + block.rows)
-            owner, hashes = _pieces(block, own[here])
+            owner, hashes = _pieces(block, quotes[here] == 0)
             at = pa.array(rows[here][owner])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(own[here][owner]), signed(hashes)],
-                ["conv_id", "turn", "own", "passage"])
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(quotes[here][owner]), signed(hashes)],
+                ["conv_id", "turn", "quote", "passage"])
 
 
 def answered(messages: DataFrame) -> DataFrame:
-    """(conv_id, turn, parent): the message each quoting message answers.
+    """(conv_id, turn, parent, quotes): the message each quoting message answers, and which of its quoted blocks are known.
 
     That is the earlier message which first wrote most of what is quoted at the lowest
     level there, the later one on a tie. Deeper levels quote what that message quoted.
@@ -87,25 +95,38 @@ def answered(messages: DataFrame) -> DataFrame:
     """
     messages = messages.select("conv_id", "turn", "text")
     conv, turn = (messages.schema[name].dataType.simpleString() for name in ("conv_id", "turn"))
-    pieces = messages.mapInArrow(_read, f"conv_id {conv}, turn {turn}, own boolean, passage bigint")
-    written = pieces.where("own").groupBy("conv_id", "passage").agg(F.min("turn").alias("parent"))
-    quoted = pieces.where("not own").groupBy("conv_id", "turn", "passage").agg(F.count("*").alias("n"))
+    pieces = messages.mapInArrow(_read, f"conv_id {conv}, turn {turn}, quote bigint, passage bigint")
+    written = pieces.where("quote = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("parent"))
+    quoted = pieces.where("quote > 0").groupBy("conv_id", "turn", "passage").agg(
+        F.count("*").alias("n"), F.collect_set("quote").alias("quotes"))
     return (quoted.join(written, ["conv_id", "passage"]).where("parent < turn")
-            .groupBy("conv_id", "turn", "parent").agg(F.sum("n").alias("n"))
-            .groupBy("conv_id", "turn").agg(F.max_by("parent", F.struct("n", "parent")).alias("parent")))
+            .groupBy("conv_id", "turn", "parent").agg(F.sum("n").alias("n"), F.array_distinct(F.flatten(F.collect_list("quotes"))).alias("quotes"))
+            .groupBy("conv_id", "turn").agg(F.max_by("parent", F.struct("n", "parent")).alias("parent"),
+                                            F.flatten(F.collect_list("quotes")).alias("quotes")))
+
 
+def own_text(text: str, quotes: list[int]) -> str:
+    """A text without the quoted blocks of these numbers and the lines that introduce them."""
+    kept: list[str] = []
+    for number, lines in _blocks(text):
+        if number not in quotes:
+            kept += lines
+        elif kept and _INTRODUCTION.match(kept[-1]):
+            kept.pop()
+    return re.sub(r"\n{3,}", "\n\n", "\n".join(kept)).strip() if quotes else text
 
-def own_text(text):
-    """A text without quoted lines and the lines that introduce them; empty for null."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    kept = F.filter(lines, lambda line, k: ~line.rlike(_MARKS) & ~(
-        line.rlike(_INTRODUCTION) & F.coalesce(F.get(lines, k + 1).rlike(_MARKS), F.lit(False))))
-    return F.regexp_replace(F.regexp_replace(F.array_join(kept, "\n"), r"\n{3,}", "\n\n"), r"^\s+|\s+$", "")
+
+def _without_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [own_text(text.as_py() or "", quotes.as_py() or []) for text, quotes in zip(batch["text"], batch["quotes"])]
+        yield batch.drop_columns(["text", "quotes"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def reply_order(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Messages without their quotes, each conversation ordered so that answers follow what they answer.
 
+    Only quotes of earlier messages are taken out; other lines with such marks, as in code, stay.
+
     Returns conv_id, turn, role, parent (the turn answered, null if nothing known is
     quoted), root (the turn that began the thread), depth (answers between it and this
     one) and text, sorted by conversation, root, depth and turn. Equal (conv_id, turn) rows
@@ -126,7 +147,9 @@ def reply_order(spark: SparkSession, messages: DataFrame) -> DataFrame:
             *keys, F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.coalesce("ends", F.lit(True)).alias("done"))
         above = steps.store(above.where("done").unionByName(moved))
-    return (messages.join(parents, keys, "left").join(above.drop("done"), keys, "left")
-            .select(*keys, "role", "parent", F.coalesce("root", "turn").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"),
-                    own_text(F.col("text")).alias("text"))
+    placed = (messages.join(parents, keys, "left").join(above.drop("done"), keys, "left")
+              .select(*keys, "role", "parent", F.coalesce("root", "turn").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"),
+                      "text", "quotes"))
+    columns = [f"{field.name} {field.dataType.simpleString()}" for field in placed.drop("text", "quotes").schema]
+    return (placed.mapInArrow(_without_quotes, ", ".join([*columns, "text string"]))
             .repartitionByRange("conv_id", "root", "depth", "turn").sortWithinPartitions("conv_id", "root", "depth", "turn"))

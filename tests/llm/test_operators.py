@@ -250,7 +250,15 @@ def test_reply_order(spark):
     got = reply_order(spark, spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
     assert [tuple(r) for r in got.orderBy("conv_id", "root", "depth", "turn").collect()] == [
         (1, 0, "a", None, 0, 0, "Shall we meet?\nOn Monday"), (1, 1, "b", 0, 0, 1, "Fine by me"), (1, 2, "c", 0, 0, 1, "No"),
-        (1, 3, "a", 1, 0, 2, "Good"), (1, 4, "a", None, 4, 0, ""), (2, 0, "a", None, 0, 0, "hello")]
+        (1, 3, "a", 1, 0, 2, "Good"), (1, 4, "a", None, 4, 0, ""), (2, 0, "a", None, 0, 0, "> lost\nhello")]
+
+
+def test_marked_lines_that_quote_nothing_stay(spark):
+    # Invented mails.
+    code = "Try this:\n>>> print(1)\n1"
+    rows = [(1, 0, "a", "How do I print a number?"), (1, 1, "b", code), (1, 2, "b", f"A wrote:\n> How do I print a number?\n\n{code}")]
+    got = reply_order(spark, spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    assert {r.turn: r.text for r in got.collect()} == {0: rows[0][3], 1: code, 2: code}
 
 
 def test_wrapped_partial_and_deep_quotes(spark):
