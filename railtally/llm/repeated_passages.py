@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -61,16 +62,21 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = ends[block.first_row], ends[block.first_row + block.rows]
             counts = np.diff(ends[block.first_row:block.first_row + block.rows + 1])
             shared = np.zeros(len(block.starts) + 1, bool)
-            shared[places[a:b] + np.repeat(block.first_word[:-1], counts)] = True
+            # Seeds of another text of the same doc_id may lie beyond this one; within it they do no harm.
+            at = places[a:b]
+            within = at < np.repeat(block.n_words, counts)
+            shared[(at + np.repeat(block.first_word[:-1], counts))[within]] = True
             hit = shared[anchor]
             owner, first = owner[hit], first[hit]
+            texts = np.array([crc32(block.data[x:y]) for x, y in zip(block.offsets[:-1], block.offsets[1:])], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [signed(words.hash(first, first + WINDOW_WORDS)), batch.column(0).take(pa.array(owner + block.first_row)),
-                 pa.array((first - block.first_word[owner]).astype(np.int32))], ["passage", "doc_id", "at"])
+                 pa.array(texts[owner]), pa.array((first - block.first_word[owner]).astype(np.int32))],
+                ["passage", "doc_id", "text_crc32", "at"])
 
 
 def repeated_windows(spark: SparkSession, documents: DataFrame, steps: Steps) -> DataFrame:
-    """(doc_id, starts): the first word of each thirteen-word window that an earlier document holds too."""
+    """(doc_id, text_crc32, starts): the first word of each thirteen-word window that an earlier document holds too."""
     docs = documents.select("doc_id", "text")
     anchors = docs.mapInArrow(_anchors, "anchor bigint, doc_id bigint, at int")
     # Stored first: a join of two plain tables is one whose large keys Spark splits.
@@ -78,11 +84,11 @@ def repeated_windows(spark: SparkSession, documents: DataFrame, steps: Steps) ->
                              .where("least < most").select("anchor"))
     seeds = steps.store(anchors.join(in_several, "anchor").groupBy("doc_id").agg(F.collect_list("at").alias("seeds")))
     windows = steps.store(docs.join(seeds, "doc_id").select("doc_id", "text", "seeds")
-                          .mapInArrow(_extend, "passage bigint, doc_id bigint, at int"))
+                          .mapInArrow(_extend, "passage bigint, doc_id bigint, text_crc32 bigint, at int"))
     earliest = steps.store(windows.groupBy("passage").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
                            .where("least < most").select("passage", "least"))
     return steps.store(windows.join(earliest, "passage").where("doc_id > least")
-                       .groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
+                       .groupBy("doc_id", "text_crc32").agg(F.collect_set("at").alias("starts")))
 
 
 def cut_spans(text: bytes, spans: list[dict[str, int]]) -> bytes:
@@ -128,12 +134,13 @@ def _cut(batches: Iterator[pa.RecordBatch], joined: bool) -> Iterator[pa.RecordB
                 spans = [{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])]
                 words = [words[k] for k in np.flatnonzero(~repeated)]
             kept = b" ".join(words) if joined else cut_spans(whole, spans) if spans else whole
-            rows.append((n_words, n_words - len(words), spans, kept.decode()))
-        columns = list(zip(*rows)) if rows else [[], [], [], []]
+            rows.append((n_words, n_words - len(words), spans, kept.decode(), crc32(whole)))
+        columns = list(zip(*rows)) if rows else [[], [], [], [], []]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
              pa.array(columns[2], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-             pa.array(columns[3], pa.string())], ["doc_id", "n_words", "n_removed", "repeats", "kept_text"])
+             pa.array(columns[3], pa.string()), pa.array(columns[4], pa.int64())],
+            ["doc_id", "n_words", "n_removed", "repeats", "kept_text", "text_crc32"])
 
 
 def without_repeats(spark: SparkSession, documents: DataFrame, joined: bool = True) -> DataFrame:
@@ -141,16 +148,17 @@ def without_repeats(spark: SparkSession, documents: DataFrame, joined: bool = Tr
 
     Returns doc_id, n_words, n_removed, ``repeats`` (maximal repeated spans, as
     word positions, ends excluded) and ``kept_text``, the other words joined by
-    one space or, if not ``joined``, with the white space they have in the text. Earlier means a smaller doc_id; windows are judged on the texts as
+    one space or, if not ``joined``, with the white space they have in the text. ``text_crc32``
+    tells which text a row is of, where a doc_id has several. Earlier means a smaller doc_id; windows are judged on the texts as
     given, not on what is left of them. A null or empty text has no words. Other
     columns are ignored.
     """
     steps = Steps(spark, "repeated-passages")
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     starts = repeated_windows(spark, docs, steps)
-    return docs.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    return docs.withColumn("text_crc32", F.crc32("text")).join(starts, ["doc_id", "text_crc32"], "left").select("doc_id", "text", "starts").mapInArrow(
         partial(_cut, joined=joined), "doc_id bigint, n_words bigint, n_removed bigint, "
-              "repeats array<struct<start: int, end: int>>, kept_text string")
+              "repeats array<struct<start: int, end: int>>, kept_text string, text_crc32 bigint")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

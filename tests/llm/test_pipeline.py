@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 
@@ -22,6 +24,16 @@ def test_cut_texts_keep_their_lines(spark, sf0001):
     assert {tuple(r) for r in pipeline.cut_repeats(spark, docs, sf0001).collect()} == {(k, t, len(t)) for k, t in kept.items()}
 
 
+def test_repeated_rows_stay_as_many(spark, sf0001):
+    passage = " ".join(f"w{k}" for k in range(13))
+    rows = [(1, passage), (2, f"a {passage}"), (2, f"a {passage}"), (2, "other"), (None, "b"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("a.b", F.lit(1))
+    kept = pipeline.cut_repeats(spark, docs, sf0001)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, (tuple(r)[:2] for r in kept.collect()))) == sorted(map(str, [(k, (t or "").replace(f" {passage}", "") or None) for k, t in rows]))
+    assert pipeline.drop_near_duplicates(spark, docs, sf0001).columns == docs.columns
+
+
 def test_stages_drop_what_they_judge(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     columns, before = docs.columns, docs.count()
