@@ -142,6 +142,24 @@ def test_fits_converge_where_no_neighbour_is_better(spark):
     assert sum(r.loss for r in each) <= pooled["loss"] + 0.1
 
 
+def test_long_series_are_not_filtered_with_short_ones():
+    lengths = np.array([365] * 300 + [7000] + [364] * 300)
+    chunks = list(fitting._chunks(lengths))
+    assert sorted(np.concatenate(chunks)) == list(range(601))
+    assert max(len(c) * lengths[c].max() for c in chunks) <= fitting.CHUNK_DAYS
+    assert sum(len(c) * lengths[c].max() for c in chunks) < 1.1 * lengths.sum()
+
+
+def test_fits_are_the_same_whatever_series_stand_beside(spark):
+    from railtally.plans.fit import SEASONAL_START
+    series = {"long": _seasonal_series(900, seed=8), "short": _seasonal_series(200, seed=9)}
+    together = {r.line: r for r in fitting.fit_each_series(_packed(spark, series), "line", SEASONAL_START, rounds=4).collect()}
+    for name, y in series.items():
+        alone = fitting.fit_each_series(_packed(spark, {name: y}), "line", SEASONAL_START, rounds=4).first()
+        assert together[name].n_obs == alone.n_obs == len(y)
+        assert together[name].loss == pytest.approx(alone.loss)
+
+
 def test_saved_models_keep_their_components(spark, tmp_path):
     days = spark.sql("SELECT explode(sequence(date'2018-01-01', date'2019-02-01')) AS date")
     rides = 100 + 20 * F.sin(F.unix_date("date") * 2 * np.pi / 10) + F.rand(1)
