@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from railtally import schemas
 from railtally.operators import feed_history
@@ -111,3 +112,30 @@ def test_stops_refresh_casts_and_quarantines(spark):
     out = feed.stops_refresh(spark.createDataFrame(rows, schemas.FEED_PAGES)).collect()
     assert len(out) == 2
     assert out[0].ada is True and out[0].g is None and out[0].location is None
+
+
+def _typed(spark, rows):
+    return spark.createDataFrame(
+        [(fetch, 0, n, dt.datetime(2021, 9, fetch), station, "A", day and dt.date(2021, 8, day), "W", rides)
+         for n, (fetch, station, day, rides) in enumerate(rows)],
+        "fetch_id bigint, page_no int, row_no int, fetched_at timestamp, station_id bigint, stationname string, date date,"
+        " daytype string, rides bigint")
+
+
+def test_adding_a_fetch_replaces_its_station_days_only(spark):
+    earlier = _typed(spark, [(1, 1, 1, 10), (1, 1, 5, 20), (1, 2, 5, 30), (1, 2, 9, 40)])
+    later = _typed(spark, [(2, 1, 5, 21), (2, 1, 5, 1), (2, 3, 6, 50)])
+    got = feed_history.add_fetch(feed_history.current_feed_rows(earlier), later)
+    assert sorted((r.station_id, r.date.day, r.rides) for r in got.collect()) == [
+        (1, 1, 10), (1, 5, 1), (1, 5, 21), (2, 5, 30), (2, 9, 40), (3, 6, 50)]
+    assert feed_history.add_fetch(earlier, later.limit(0)).count() == 4
+
+
+def test_upsert_shuffles_only_days_near_the_feed(spark):
+    feed_rows = _typed(spark, [(2, 1, 5, 21)]).localCheckpoint()
+    stored = _typed(spark, [(1, 1, 5, 20), (1, 2, 5, 30), (1, 1, 20, 40), (1, 1, None, 50)]).select(*feed_history.RIDE_COLUMNS)
+    merged = feed_history.upsert_ridership(stored.repartition(3), feed_rows)
+    assert sorted(r.rides for r in merged.collect()) == [21, 30, 40, 50]
+    # Rows outside the feed's dates come first and keep the partitions they were stored in.
+    untouched = merged.where("rides >= 40").select(F.spark_partition_id()).distinct()
+    assert all(r[0] < 3 for r in untouched.collect())
