@@ -53,6 +53,7 @@ def test_csv_round_trip_keeps_odd_text(spark):
     df = rides_df(spark, rows)
     path = run_folder(spark, "test-csv")
     csv_files.write_raw_csv(df, path)
+    assert all(name.endswith(".gz") for name in spark.read.text(path).inputFiles())
     back = csv_files.read_raw_csv(spark, path, schemas.STATION_RIDES)
     assert sorted(back.collect()) == sorted(df.collect())
 
