@@ -65,3 +65,10 @@ def test_panel_reads_its_facts_once(spark, sf0001):
     days = panel.daily_panel(line_daily_ridership(rides, stops.clean_stops(stops_df(spark))))
     plan = days._jdf.queryExecution().executedPlan().toString()
     assert plan.count("station_rides.parquet") == 1
+
+
+def test_first_load_reads_the_stored_rows_once(spark):
+    rides = parse_ride_dates(example_rides(spark)).withColumn("period", F.date_format("date", "yyyy-MM"))
+    plan = FeedMerge._by_month(rides)._jdf.queryExecution().executedPlan().toString()
+    # Range bounds would be chosen in a pass of their own.
+    assert "hashpartitioning(period" in plan and "rangepartitioning" not in plan
