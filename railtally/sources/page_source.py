@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,8 @@ from railtally.session import ship_package
 
 #: Data rows of one page.
 PAGE_ROWS = 1_000_000
+#: Rows handed to Spark at once.
+BATCH_ROWS = 10_000
 
 
 class PageClient(ABC):
@@ -52,15 +55,18 @@ class _PageReader(DataSourceReader):
         total = total if self.n is None else min(total, max(self.n, 0))
         return [_Page(start, min(self.page_rows, total - start)) for start in range(0, total, self.page_rows)]
 
-    def read(self, partition: _Page | None) -> Iterator[tuple]:
+    def read(self, partition: _Page | None) -> Iterator[pa.RecordBatch]:
         # Spark reads a source without pages as one task without a partition.
         if partition is None:
             return
         rows = iter(self.client.fetch(partition.offset, partition.limit))
         names = [str(name).lower() for name in next(rows)]
         places = [names.index(column) if column in names else None for column in self.columns]
-        for row in islice(rows, partition.limit):
-            yield tuple((row[k] or None) if k is not None and k < len(row) else None for k in places)
+        rows = islice(rows, partition.limit)
+        while batch := list(islice(rows, BATCH_ROWS)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([(row[k] or None) if k is not None and k < len(row) else None for row in batch], pa.string())
+                 for k in places], list(self.columns))
 
 
 def read_pages(spark: SparkSession, client: PageClient, columns: Sequence[str], page_rows: int = PAGE_ROWS,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtally.plans.ingest import fetch_history
-from railtally.sources.page_source import PageClient, read_pages, read_ridership
+from railtally.sources.page_source import PageClient, _Page, _PageReader, read_pages, read_ridership
 from tests.conftest import spark_rows
 
 
@@ -55,3 +55,10 @@ def test_fetched_history_replaces_the_earlier_table(spark, tmp_path):
     output = f"{tmp_path}/table/rides"
     assert fetch_history(spark, client, output, n=3).count() == 3
     assert fetch_history(spark, client, output).agg(F.sum("rides")).first()[0] == sum(range(20)) + 7
+
+
+def test_pages_reach_spark_as_columns(tmp_path):
+    pages = list(_PageReader(Counted(tmp_path), ["rides", "daytype"], 23, None).read(_Page(0, 23)))
+    assert [page.num_rows for page in pages] == [23]
+    assert pages[0].column(0).to_pylist()[-4:] == ["19", None, None, "7"]
+    assert pages[0].column(1).to_pylist()[-4:] == ["W", None, None, None]
