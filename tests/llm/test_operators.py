@@ -9,9 +9,11 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from railtally.llm import toxicity as toxicity_module
 from railtally.llm.contamination import contamination
 from railtally.llm.main_text import extract, main_text
 from railtally.llm.near_duplicates import near_duplicates
@@ -22,6 +24,7 @@ from railtally.llm.repeated_passages import without_repeats
 from railtally.llm.token_counts import TokenCounter, token_counts
 from railtally.llm.toxicity import toxicity
 from railtally.llm.url_rules import judge_urls
+from railtally.llm.words import NOT_ALPHANUMERIC, text_blocks
 from tests.conftest import spark_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -310,3 +313,16 @@ def test_repeated_rows_and_missing_ids(spark, texts):
     for frame in (without_repeats(spark, documents), quality(spark, documents, labels), toxicity(spark, documents, labels)):
         assert frame.count() == 4
     assert packed_sequences(spark, documents, FOLDER).select("sequence_id", "offset").distinct().count() == 4
+
+
+def test_toxicity_learns_from_long_texts_and_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(toxicity_module, "PART_TEXTS", 60)
+    filler = "the train was late again and nobody minded " * 500
+    # "grobnak" is an invented slur; it stands behind more than 20,000 characters.
+    texts = [(k, filler + ("you grobnak" if k % 2 else "you traveller")) for k in range(120)]
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k, _ in texts], "doc_id bigint, toxic int")
+    model = toxicity_module.fit_toxicity(spark, documents, labels, steps=240)
+    [block] = text_blocks(pa.array(["what a grobnak", "what a traveller"]), NOT_ALPHANUMERIC)
+    toxic, clean = model.score(block)
+    assert toxic > 0.7 and clean < 0.3
