@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railtally.config import EXPRESS_MASKS, LINES, RESTRICTED_SERVICE
 from railtally.operators.allocation import parse_ride_dates
-from railtally.operators.stops import clean_stops, lines_array, runs_on
+from railtally.operators.stops import add_running_lines, clean_stops, join_bridge, lines_array, lines_running_on
 
 #: End of runs that have not ended, while they are compared.
 _OPEN = dt.date(9999, 12, 31)
@@ -50,25 +50,38 @@ def station_line_history(history: DataFrame, lines: Sequence[str] = LINES,
     return runs.select("map_id", "line", "valid_from", F.nullif(F.col("valid_to"), F.lit(_OPEN)).alias("valid_to"))
 
 
+def service_periods(history: DataFrame, lines: Sequence[str] = LINES,
+                    express_masks: Mapping[str, str] = EXPRESS_MASKS) -> DataFrame:
+    """Per station, each span of days with the same lines: map_id, first_day, end_day and ``lines``.
+
+    ``end_day`` is the first day after the span, null while it lasts. Days without a line are in no span. Spans
+    begin on days of versions, so there are at most as many as rows in ``history``.
+    """
+    run = F.struct("line", "valid_from", "valid_to")
+    stations = station_line_history(history, lines, express_masks).groupBy("map_id").agg(F.collect_list(run).alias("runs"))
+    days = F.array_sort(F.array_distinct(F.array_compact(F.concat("runs.valid_from", "runs.valid_to"))))
+    served = F.filter("runs", lambda run: (run["valid_from"] <= F.col("first_day"))
+                      & (run["valid_to"].isNull() | (F.col("first_day") < run["valid_to"])))
+    return (stations.withColumn("days", days).select("map_id", "runs", "days", F.posexplode("days").alias("k", "first_day"))
+            .select("map_id", "first_day", F.get("days", F.col("k") + 1).alias("end_day"), served["line"].alias("lines"))
+            .where(F.size("lines") > 0))
+
+
 def dated_line_ridership(rides: DataFrame, history: DataFrame, lines: Sequence[str] = LINES,
                          service: Mapping[str, Sequence[str]] = RESTRICTED_SERVICE,
                          express_masks: Mapping[str, str] = EXPRESS_MASKS) -> DataFrame:
     """Daily rides per line, each station's rides split over the lines it had on that very day.
 
-    Rides are first summed per station, date and day type. That combines the many partial
-    rows of a busy station before any shuffle, so no station is a large key in the join,
-    whatever its size and that of the history.
+    The spans of each station's service go to the rides, as in ``stops.join_bridge``. So only sums
+    per date, day type and line are shuffled, not a row for each station and day.
     """
     kept = rides.where(F.col("date").isNotNull() & F.col("daytype").isNotNull())
-    totals = parse_ride_dates(kept).groupBy("station_id", "date", "daytype").agg(F.sum("rides").alias("rides"))
-    runs = (station_line_history(history, lines, express_masks).groupBy("map_id")
-            .agg(F.collect_list(F.struct("line", "valid_from", "valid_to")).alias("runs")))
-    running = F.filter("runs", lambda run: (run["valid_from"] <= F.col("date"))
-                       & (run["valid_to"].isNull() | (F.col("date") < run["valid_to"]))
-                       & runs_on(run["line"], F.col("daytype"), service))
-    return (totals.join(runs, F.col("station_id") == F.col("map_id"))
-            .select("date", "daytype", "rides", running.alias("running"))
-            .select("date", "daytype", F.explode("running.line").alias("line"),
+    facts = parse_ride_dates(kept.select("station_id", "date", "daytype", "rides"))
+    periods = add_running_lines(service_periods(history, lines, express_masks), service).drop("lines")
+    return (join_bridge(facts, periods, history)
+            .where((F.col("first_day") <= F.col("date")) & (F.col("end_day").isNull() | (F.col("date") < F.col("end_day"))))
+            .withColumn("running", lines_running_on(F.col("daytype"), service))
+            .select("date", "daytype", F.explode("running").alias("line"),
                     (F.col("rides").cast("double") / F.size("running")).alias("part"))
             .groupBy("date", "daytype", "line").agg(F.coalesce(F.sum("part"), F.lit(0.0)).alias("rides")))
 
