@@ -139,3 +139,9 @@ def test_upsert_shuffles_only_days_near_the_feed(spark):
     # Rows outside the feed's dates come first and keep the partitions they were stored in.
     untouched = merged.where("rides >= 40").select(F.spark_partition_id()).distinct()
     assert all(r[0] < 3 for r in untouched.collect())
+
+
+def test_each_field_is_looked_up_once_for_a_row(pages, capsys):
+    feed.fetch_ridership(pages).explain()
+    # A lookup mentions the position three times.
+    assert 0 < capsys.readouterr().out.count("array_position") <= 3 * 5
